@@ -36,3 +36,64 @@ def household_child_hunger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def household_income_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.household_income_quartiles(stored_model(spark, tables_dir)["familia"])
+
+
+def child_hunger_by_income_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.child_hunger_by_income_quartile(stored_model(spark, tables_dir))
+
+
+def private_care_by_income_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.private_care_by_income_quartile(stored_model(spark, tables_dir))
+
+
+def diet_by_income_quartile_and_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.income_quartile_diet(stored_model(spark, tables_dir), income_divisor=10,
+                                  by_region=True)
+
+
+def regional_welfare_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.regional_welfare_summary(stored_model(spark, tables_dir))
+
+
+def sector_outcome_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.sector_outcome_correlation(r.regional_welfare_summary(stored_model(spark, tables_dir)))
+
+
+def school_meal_vs_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.school_meal_vs_enrollment(stored_model(spark, tables_dir))
+
+
+def household_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.household_size_distribution(stored_model(spark, tables_dir))
+
+
+def age_sex_structure_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.age_sex_structure(stored_model(spark, tables_dir))
+
+
+def food_insecurity_flags_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.food_insecurity_flags_by_region(stored_model(spark, tables_dir))
+
+
+def audit_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cesta.operators.integrity import primary_key_violations
+
+    return primary_key_violations(stored_model(spark, tables_dir).tables)
+
+
+def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cesta.operators.integrity import foreign_key_violations
+
+    return foreign_key_violations(stored_model(spark, tables_dir).tables)
+
+
+def audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cesta.operators.integrity import not_null_counts
+
+    return not_null_counts(stored_model(spark, tables_dir).tables)
+
+
+def audit_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cesta.operators.integrity import domain_violations
+
+    return domain_violations(stored_model(spark, tables_dir)["pessoa"])

@@ -316,3 +316,216 @@ REPORT_SET = {
     "renda_consumo": income_quartile_diet,
     "industria_matricula": industry_enrollment,
 }
+
+
+def child_hunger_by_income_quartile(
+    model: Model, tiles: int = 4, min_age: int = 0, max_age: int = 14
+) -> DataFrame:
+    """Per income quartile, the share of children (min_age..max_age) in hungry households."""
+    hh = household_child_hunger(model, min_age, max_age)
+    quartiles = household_income_quartiles(model["familia"], tiles).select("id_familia", "quartil")
+    return (
+        hh.join(quartiles, "id_familia")
+        .groupBy("quartil")
+        .agg(
+            F.sum("total_criancas").alias("total_criancas"),
+            F.sum(
+                F.when(F.col("inseguranca_infantil_flag") > 0, F.col("total_criancas"))
+                .otherwise(0)
+            ).alias("criancas_com_fome"),
+        )
+        .select(
+            "quartil",
+            "total_criancas",
+            "criancas_com_fome",
+            percentage("criancas_com_fome", "total_criancas", 2)
+            .cast("decimal(5,2)")
+            .alias("pct_com_fome"),
+        )
+        .orderBy("quartil")
+    )
+
+
+def private_care_by_income_quartile(
+    model: Model, tiles: int = 4, keywords: Sequence[str] = PRIVATE_CARE_KEYWORDS
+) -> DataFrame:
+    """Per income quartile, the share of people who usually seek private care."""
+    care = model["pessoa"].select("id_pessoa", "id_familia").join(
+        model["acesso_saude"], "id_pessoa"
+    )
+    per_hh = care.groupBy("id_familia").agg(
+        F.count(F.lit(1)).alias("pessoas"),
+        F.sum(F.when(contains_any("local_mais_frequente", keywords), 1).otherwise(0)).alias(
+            "particular"
+        ),
+    )
+    quartiles = household_income_quartiles(model["familia"], tiles).select("id_familia", "quartil")
+    return (
+        per_hh.join(quartiles, "id_familia")
+        .groupBy("quartil")
+        .agg(F.sum("pessoas").alias("total_pessoas"), F.sum("particular").alias("qtde_particular"))
+        .select(
+            "quartil",
+            "total_pessoas",
+            "qtde_particular",
+            percentage("qtde_particular", "total_pessoas", 2)
+            .cast("decimal(5,2)")
+            .alias("pct_particular"),
+        )
+        .orderBy("quartil")
+    )
+
+
+def regional_welfare_summary(model: Model) -> DataFrame:
+    """One row per economic region: its economy beside the four welfare measures."""
+    profile = economy_profile(model).select(
+        "id_regiao", "nome_regiao", "participacao_agro", "participacao_industria",
+        "participacao_servicos", "pib_total",
+    )
+    hunger = child_hunger_by_region(model).select(
+        "id_regiao",
+        percentage("criancas_com_fome", "total_criancas", None)
+        .cast("double")
+        .alias("proporcao_criancas_com_fome"),
+    )
+    access = people_food_access_by_region(model).select(
+        "id_regiao",
+        percentage("pessoas_dif_acesso", "total_pessoas", 2)
+        .cast("decimal(5,2)")
+        .alias("pct_dificuldade_acesso"),
+    )
+    care = private_care_by_region(model).select(
+        "id_regiao",
+        percentage("qtde_particular", "total_pessoas", 2)
+        .cast("decimal(5,2)")
+        .alias("pct_particular"),
+    )
+    school = enrollment_by_region(model).select(
+        "id_regiao",
+        percentage("criancas_matriculadas", "total_criancas", 2)
+        .cast("decimal(5,2)")
+        .alias("pct_matriculadas"),
+    )
+    return (
+        profile.join(hunger, "id_regiao", "left")
+        .join(access, "id_regiao", "left")
+        .join(care, "id_regiao", "left")
+        .join(school, "id_regiao", "left")
+    )
+
+
+SECTORS = (("agro", "participacao_agro"), ("industria", "participacao_industria"),
+           ("servicos", "participacao_servicos"))
+MEASURES = ("proporcao_criancas_com_fome", "pct_dificuldade_acesso", "pct_particular",
+            "pct_matriculadas")
+
+
+def sector_outcome_correlation(summary: DataFrame) -> DataFrame:
+    """Sample Pearson correlation of each sector share with each welfare measure across regions.
+
+    Null when fewer than three regions have both values or either variance is zero.  The
+    region rows are reduced to sums of x, y, x*x, y*y and x*y in one aggregation.
+    """
+    pairs = summary.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(s).alias("setor"),
+                        F.lit(m).alias("medida"),
+                        F.col(col).cast("double").alias("x"),
+                        F.col(m).cast("double").alias("y"),
+                    )
+                    for s, col in SECTORS
+                    for m in MEASURES
+                ]
+            )
+        ).alias("p")
+    ).select("p.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = pairs.groupBy("setor", "medida").agg(
+        F.count(F.lit(1)).alias("regioes"),
+        F.var_samp("x").alias("vx"),
+        F.var_samp("y").alias("vy"),
+        F.corr("x", "y").alias("r"),
+    )
+    grid = summary.sparkSession.range(1).select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(s).alias("setor"), F.lit(m).alias("medida"))
+                    for s, _ in SECTORS
+                    for m in MEASURES
+                ]
+            )
+        ).alias("g")
+    ).select("g.*")
+    return grid.join(stats, ["setor", "medida"], "left").select(
+        "setor",
+        "medida",
+        F.coalesce("regioes", F.lit(0)).cast("long").alias("regioes"),
+        F.when(
+            (F.col("regioes") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("r")
+        ).alias("pearson"),
+    )
+
+
+def school_meal_vs_enrollment(model: Model, age_below: int = 18) -> DataFrame:
+    """Children by (attendance from the meal answer, enrolment answer) pair."""
+    kids = model["pessoa"].filter(F.col("idade") < age_below).select("id_pessoa")
+    return (
+        kids.join(model["escolaridade"], "id_pessoa")
+        .groupBy("frequenta_escola_creche", "matriculado")
+        .agg(F.count(F.lit(1)).alias("criancas"))
+    )
+
+
+def household_size_distribution(model: Model) -> DataFrame:
+    """Per region, how many households have each number of members."""
+    sizes = model["pessoa"].groupBy("id_familia").agg(F.count(F.lit(1)).alias("moradores"))
+    return (
+        sizes.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
+        .groupBy("id_regiao", "moradores")
+        .agg(F.count(F.lit(1)).alias("familias"))
+        .join(model["regiao"], "id_regiao")
+        .select("id_regiao", "nome_regiao", "moradores", "familias")
+    )
+
+
+def age_sex_structure(model: Model, band: int = 5) -> DataFrame:
+    """People per region, sex code and age band (band = 5 * floor(age / 5))."""
+    people = model["pessoa"].select(
+        "id_familia",
+        "sexo",
+        (F.floor(F.col("idade") / band) * band).cast("int").alias("faixa_inicio"),
+    )
+    per_hh = people.groupBy("id_familia", "sexo", "faixa_inicio").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return (
+        per_hh.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
+        .groupBy("id_regiao", "sexo", "faixa_inicio")
+        .agg(F.sum("n").alias("pessoas"))
+    )
+
+
+def food_insecurity_flags_by_region(model: Model) -> DataFrame:
+    """Per region and food-security question: households answering yes, no, or nothing."""
+    from cesta.functions.answers import FOOD_SECURITY_FLAGS
+
+    hh = model["seguranca_alimentar"].join(
+        model["familia"].select("id_familia", "id_regiao"), "id_familia"
+    )
+    pairs = hh.select(
+        "id_regiao",
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(c).alias("pergunta"), F.col(c).alias("v"))
+                  for c in FOOD_SECURITY_FLAGS]
+            )
+        ).alias("p"),
+    ).select("id_regiao", "p.pergunta", "p.v")
+    return pairs.groupBy("id_regiao", "pergunta").agg(
+        F.sum(F.when(F.col("v"), 1).otherwise(0)).cast("long").alias("sim"),
+        F.sum(F.when(~F.col("v"), 1).otherwise(0)).cast("long").alias("nao"),
+        F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).cast("long").alias("sem_resposta"),
+    )
