@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cesta import schema
-from cesta.plans.load import load_model
+from cesta.plans.load import load_model, stored_row_counts
 from cesta.plans.model import Model
 from cesta.session import checkpoint_dir
 from cesta.sources.store import ModelStore, input_fingerprint
@@ -40,7 +40,14 @@ def inputs_fingerprint(spark: SparkSession, tables_dir: str) -> str:
 
 
 def load_and_count(spark: SparkSession, tables_dir: str, on_table_written=None):
-    """Run the full load of ``tables_dir`` into the model store; returns (paths, row counts)."""
+    """Run the full load of ``tables_dir`` into the model store; returns (paths, row counts).
+
+    A version already published for the same inputs is the result of this load, so it is
+    returned as it is.
+    """
+    published = model_store(spark).published(inputs_fingerprint(spark, tables_dir))
+    if published is not None:
+        return published, stored_row_counts(spark, published)
     return load_model(
         spark,
         read_survey(spark, tables_dir),
@@ -58,7 +65,7 @@ def stored_model(spark: SparkSession, tables_dir: str) -> Model:
     paths = store.published(fp)
     if paths is None:
         paths, _ = load_and_count(spark, tables_dir)
-    tables = {name: spark.read.parquet(paths[name]) for name in schema.TABLES}
+    tables = {name: spark.read.parquet(*paths[name]) for name in schema.TABLES}
     return Model(tables=tables)
 
 

@@ -97,3 +97,20 @@ def audit_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cesta.operators.integrity import domain_violations
 
     return domain_violations(stored_model(spark, tables_dir)["pessoa"])
+
+
+def run_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the five report definitions over the loaded model, each to its own output folder."""
+    from cesta.jobs.context import fresh_output
+    from cesta.plans.report_set import run_reports
+
+    return run_reports(spark, stored_model(spark, tables_dir), fresh_output(spark, "reports"))
+
+
+def reports_region_prefix_filter(
+    spark: SparkSession, tables_dir: str, prefix: str = "43"
+) -> DataFrame:
+    """The report set keeping only rows whose region id starts with ``prefix``."""
+    from cesta.plans.report_set import run_reports
+
+    return run_reports(spark, stored_model(spark, tables_dir), prefix=prefix)

@@ -21,6 +21,11 @@ from cesta.sources.store import ModelStore
 
 SURVEY_TEXT_COLUMNS = integrity.TEXT_BOUNDS["survey_answers"]
 
+# Bookkeeping table of the deliveries a stored model holds.
+LOADED = "entregas_carregadas"
+# Bookkeeping table tracing each person to the delivery and line it came from.
+ORIGIN = "pessoa_origem"
+
 
 def unloadable_lines(survey: DataFrame, text_limit: int = schema.TEXT_LIMIT) -> DataFrame:
     """Survey lines that would make the load fail, one row per line and reason.
@@ -106,7 +111,7 @@ def load_model(
     store_root: str,
     fingerprint: str,
     on_table_written: Callable[[str, str], None] | None = None,
-) -> tuple[dict[str, str], DataFrame]:
+) -> tuple[dict[str, list[str]], DataFrame]:
     """Build, validate and publish the model; returns table folders and (table, row_count).
 
     A rerun with the same ``fingerprint`` after a stop completes the unfinished attempt: tables
@@ -117,6 +122,13 @@ def load_model(
     model = build_model(survey, economy, strict=False)
     validate(model, survey, economy)
     store = ModelStore(spark, store_root)
-    paths = store.write(model.tables, fingerprint, on_table_written)
-    written = {name: spark.read.parquet(path) for name, path in paths.items()}
-    return paths, row_counts(written)
+    tables = dict(model.tables)
+    tables[LOADED] = model.keyed.select("entrega_id").distinct()
+    tables[ORIGIN] = model.keyed.select("id_pessoa", "entrega_id", "linha")
+    paths = store.write(tables, fingerprint, on_table_written)
+    return paths, stored_row_counts(spark, paths)
+
+
+def stored_row_counts(spark: SparkSession, paths: dict[str, list[str]]) -> DataFrame:
+    """(table, row_count) of the eleven model tables of a stored version."""
+    return row_counts({name: spark.read.parquet(*paths[name]) for name in schema.TABLES})

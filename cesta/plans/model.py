@@ -210,10 +210,24 @@ def economic_model_tables(econ: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def key_survey(survey: DataFrame, person_start: int = 0, household_start: int = 0) -> DataFrame:
-    """Typed survey lines with id_pessoa, id_familia and primeira, written once for reuse."""
-    numbered = number_lines(typed_lines(survey), start=0)
-    keyed = assign_households(numbered, start=household_start)
+def key_survey(
+    survey: DataFrame,
+    person_start: int = 0,
+    household_start: int = 0,
+    order: Sequence[str] = FILE_ORDER,
+    key: Sequence[str] = HOUSEHOLD_KEY,
+) -> DataFrame:
+    """Typed survey lines with id_pessoa, id_familia and primeira, written once for reuse.
+
+    ``order`` is the file order of the lines and ``key`` the household key; appends number
+    each delivery on its own by putting the delivery in both.
+    """
+    typed = typed_lines(survey)
+    extra = [c for c in order if c not in typed.columns]
+    if extra:
+        typed = typed.join(survey.select("entrega_id", *extra).distinct(), "entrega_id")
+    numbered = sequence(typed, list(order), "row_ord")
+    keyed = assign_households(numbered, key=key, start=household_start)
     return materialize(
         keyed.withColumn("id_pessoa", F.col("row_ord") + F.lit(person_start)), "keyed-survey"
     )

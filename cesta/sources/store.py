@@ -10,7 +10,10 @@ table into a new folder, and a newer manifest supersedes an older one.
 Layout below the store folder::
 
     attempts/<fingerprint>/<table>__<write id>/   Parquet files of one table
-    manifests/<publish time>-<fingerprint>.json  {"tables": {table: folder}, ...}
+    manifests/<publish time>-<fingerprint>.json  {"tables": {table: [folder, ...]}, ...}
+
+A table is the union of its folders, so an append adds folders and publishes a new manifest
+that lists them after the earlier ones; nothing already written is touched.
 
 File-system calls go through Hadoop's FileSystem API, so the store works on HDFS and object
 stores as well as on local disk.
@@ -105,25 +108,44 @@ class ModelStore:
         """Write every table of the version (reusing finished ones), then publish its manifest."""
         folder = self.attempt_folder(fingerprint)
         done = self.finished_tables(fingerprint)
-        paths: dict[str, str] = {}
+        paths: dict[str, list[str]] = {}
         for name, df in tables.items():
             if name in done:
-                paths[name] = done[name]
+                paths[name] = [done[name]]
                 continue
             path = f"{folder}/{name}__{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
+            paths[name] = [path]
             if on_table_written is not None:
                 on_table_written(name, path)
-        manifest = {"fingerprint": fingerprint, "published_ms": int(time.time() * 1000),
-                    "tables": paths}
-        stamp = f"{manifest['published_ms']:015d}"
+        self._publish(fingerprint, paths)
+        return paths
+
+    def _publish(self, fingerprint: str, paths: dict[str, list[str]]) -> None:
+        """Write a manifest whose name sorts after every earlier one."""
+        earlier = [m for m in _list(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
+        last = int(earlier[-1].split("-", 1)[0]) if earlier else 0
+        stamp = max(int(time.time() * 1000), last + 1)
+        manifest = {"fingerprint": fingerprint, "published_ms": stamp, "tables": paths}
         _write_text(
-            self.spark, f"{self.root}/manifests/{stamp}-{fingerprint}.json", json.dumps(manifest)
+            self.spark, f"{self.root}/manifests/{stamp:015d}-{fingerprint}.json",
+            json.dumps(manifest),
         )
+
+    def append(
+        self, base: dict[str, list[str]], additions: Mapping[str, DataFrame], fingerprint: str
+    ) -> dict[str, list[str]]:
+        """Write new parts for some tables and publish base + parts as a new version."""
+        folder = f"{self.root}/appends/{uuid.uuid4().hex}"
+        paths = {name: list(parts) for name, parts in base.items()}
+        for name, df in additions.items():
+            path = f"{folder}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            paths.setdefault(name, []).append(path)
+        self._publish(fingerprint, paths)
         return paths
 
-    def published(self, fingerprint: str) -> dict[str, str] | None:
+    def published(self, fingerprint: str) -> dict[str, list[str]] | None:
         """Folders of the latest published version with this fingerprint, if any."""
         names = [
             m for m in _list(self.spark, f"{self.root}/manifests")
@@ -133,7 +155,7 @@ class ModelStore:
             return None
         return json.loads(_read_text(self.spark, f"{self.root}/manifests/{names[-1]}"))["tables"]
 
-    def current(self) -> dict[str, str] | None:
+    def current(self) -> dict[str, list[str]] | None:
         """Folders of the latest published version, or None when nothing was published."""
         manifests = [m for m in _list(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
         if not manifests:
@@ -146,7 +168,7 @@ class ModelStore:
         paths = self.current()
         if paths is None:
             raise FileNotFoundError(f"no published version in {self.root}")
-        return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        return {name: self.spark.read.parquet(*parts) for name, parts in paths.items()}
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:

@@ -103,3 +103,29 @@ def test_industry_enrollment(model):
         (4, "Sul", D("24.00"), 3, 1, D("33.33")),
         (3, "Nordeste", D("18.00"), 2, 1, D("50.00")),
     ]
+
+
+def test_report_definitions_match_report_functions(spark, model):
+    from cesta.plans.report_set import register_model_views, report_definitions
+
+    register_model_views(model)
+    sql = report_definitions()
+    pairs = {
+        "agro_infantil": r.agriculture_child_hunger(model),
+        "servicos_acesso": r.services_food_access(model),
+        "saude_particular": r.private_care_economy(model),
+        "renda_consumo": r.income_quartile_diet(model, income_divisor=10),
+        "industria_matricula": r.industry_enrollment(model),
+    }
+    for name, frame in pairs.items():
+        got = spark.sql(sql[name])
+        assert got.columns == frame.columns, name
+        assert got.collect() == frame.collect(), name
+
+
+def test_region_prefix_filter(spark, model):
+    from cesta.plans.report_set import run_reports
+
+    counts = {row.report: row.row_count for row in run_reports(spark, model, prefix="4").collect()}
+    assert counts == {"agro_infantil": 1, "servicos_acesso": 2, "saude_particular": 1,
+                      "renda_consumo": 4, "industria_matricula": 1}
