@@ -35,12 +35,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
+def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -82,20 +82,20 @@ class ModelStore:
         """Tables of an attempt that finished writing: name -> folder."""
         folder = self.attempt_folder(fingerprint)
         done: dict[str, str] = {}
-        for entry in _list(self.spark, folder):
+        for entry in list_names(self.spark, folder):
             if "__" not in entry:
                 continue
             name = entry.rsplit("__", 1)[0]
             path = f"{folder}/{entry}"
-            if name not in done and _exists(self.spark, f"{path}/_SUCCESS"):
+            if name not in done and path_exists(self.spark, f"{path}/_SUCCESS"):
                 done[name] = path
         return done
 
     def unfinished_attempt(self, fingerprint: str) -> bool:
         """True when an attempt with these inputs wrote something but was never published."""
-        started = bool(_list(self.spark, self.attempt_folder(fingerprint)))
+        started = bool(list_names(self.spark, self.attempt_folder(fingerprint)))
         published = any(
-            m.endswith(f"-{fingerprint}.json") for m in _list(self.spark, f"{self.root}/manifests")
+            m.endswith(f"-{fingerprint}.json") for m in list_names(self.spark, f"{self.root}/manifests")
         )
         return started and not published
 
@@ -123,7 +123,7 @@ class ModelStore:
 
     def _publish(self, fingerprint: str, paths: dict[str, list[str]]) -> None:
         """Write a manifest whose name sorts after every earlier one."""
-        earlier = [m for m in _list(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
+        earlier = [m for m in list_names(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
         last = int(earlier[-1].split("-", 1)[0]) if earlier else 0
         stamp = max(int(time.time() * 1000), last + 1)
         manifest = {"fingerprint": fingerprint, "published_ms": stamp, "tables": paths}
@@ -148,7 +148,7 @@ class ModelStore:
     def published(self, fingerprint: str) -> dict[str, list[str]] | None:
         """Folders of the latest published version with this fingerprint, if any."""
         names = [
-            m for m in _list(self.spark, f"{self.root}/manifests")
+            m for m in list_names(self.spark, f"{self.root}/manifests")
             if m.endswith(f"-{fingerprint}.json")
         ]
         if not names:
@@ -157,7 +157,7 @@ class ModelStore:
 
     def current(self) -> dict[str, list[str]] | None:
         """Folders of the latest published version, or None when nothing was published."""
-        manifests = [m for m in _list(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
+        manifests = [m for m in list_names(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
         if not manifests:
             return None
         return json.loads(_read_text(self.spark, f"{self.root}/manifests/{manifests[-1]}"))[
