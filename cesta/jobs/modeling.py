@@ -95,7 +95,8 @@ def person_profile(model: m.Model) -> DataFrame:
 def person_profile_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person profile, written partitioned by region for report reads."""
     view = person_profile(stored_model(spark, tables_dir))
-    return write_and_read(view, spark, "person_profile", partition_by=["id_regiao"])
+    stored = write_and_read(view, spark, "person_profile", partition_by=["id_regiao"])
+    return stored.select(*view.columns)
 
 
 def survey_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
