@@ -422,12 +422,13 @@ _RAW: dict[str, str] = {
                {_truth('matriculado')} AS matriculado
         FROM survey_answers""",
     "stream_household_first_answers": f"""
-        SELECT {", ".join(f"{_present(k)} AS {k}" for k in _KEY)},
-               arg_min(entrega_id, ord) AS entrega_id, arg_min(linha, ord) AS linha,
-               {", ".join(f"arg_min({_truth(c)}, ord) AS {c}" for c in FOOD_SECURITY_FLAGS)}
-        FROM (SELECT s.*, (epoch_us(d.recebido_em), s.entrega_id, s.linha) AS ord
+        SELECT {", ".join(f"k_{k} AS {k}" for k in _KEY)}, entrega_id, linha,
+               {", ".join(f"{_truth(c)} AS {c}" for c in FOOD_SECURITY_FLAGS)}
+        FROM (SELECT s.*, {", ".join(f"{_present(k)} AS k_{k}" for k in _KEY)},
+                     row_number() OVER (PARTITION BY {", ".join(_present(k) for k in _KEY)}
+                                        ORDER BY d.recebido_em, s.entrega_id, s.linha) AS pos
               FROM survey_answers s JOIN survey_deliveries d ON d.entrega_id = s.entrega_id) x
-        GROUP BY {", ".join(_present(k) for k in _KEY)}""",
+        WHERE pos = 1""",
     "read_survey_csv": "SELECT entrega_id, linha, data_entrevista, "
     + ", ".join(
         f"{_present(c)} AS {c}"
