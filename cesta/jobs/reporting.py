@@ -114,3 +114,8 @@ def reports_region_prefix_filter(
     from cesta.plans.report_set import run_reports
 
     return run_reports(spark, stored_model(spark, tables_dir), prefix=prefix)
+
+
+def food_insecurity_levels_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households per region by number of yes answers to the twelve food-security questions."""
+    return r.food_insecurity_levels_by_region(stored_model(spark, tables_dir))

@@ -323,6 +323,14 @@ _TAILS: dict[str, str] = {
             GROUP BY f.id_regiao"""
         for c in FOOD_SECURITY_FLAGS
     ),
+    "food_insecurity_levels_by_region": f"""
+        SELECT f.id_regiao,
+               CAST(CASE WHEN {" OR ".join(f"s.{c} IS NOT NULL" for c in FOOD_SECURITY_FLAGS)}
+                    THEN {" + ".join(f"coalesce(CAST(s.{c} AS INTEGER), 0)" for c in FOOD_SECURITY_FLAGS)}
+                    END AS INTEGER) AS respostas_sim,
+               CAST(COUNT(*) AS BIGINT) AS familias
+        FROM seguranca_alimentar s JOIN familia f ON f.id_familia = s.id_familia
+        GROUP BY ALL""",
     "person_profile_view": """
         SELECT p.id_pessoa, p.id_familia, f.id_regiao, r.nome_regiao, p.sexo, p.idade,
                f.renda_familiar, f.situacao, a.consome_frutas_frequentemente,

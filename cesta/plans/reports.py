@@ -529,3 +529,22 @@ def food_insecurity_flags_by_region(model: Model) -> DataFrame:
         F.sum(F.when(~F.col("v"), 1).otherwise(0)).cast("long").alias("nao"),
         F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).cast("long").alias("sem_resposta"),
     )
+
+
+def food_insecurity_levels_by_region(model: Model) -> DataFrame:
+    """Per region, households by how many of the twelve food-security questions they answered
+    yes (0 to 12); answers left blank count as not yes, and a household with no answer at all
+    has a null level."""
+    from cesta.functions.answers import FOOD_SECURITY_FLAGS
+
+    flags = [F.col(c) for c in FOOD_SECURITY_FLAGS]
+    yes = sum(F.coalesce(c.cast("int"), F.lit(0)) for c in flags)
+    answered = F.greatest(*[c.isNotNull().cast("int") for c in flags]) == 1
+    levels = model["seguranca_alimentar"].select(
+        "id_familia", F.when(answered, yes).cast("int").alias("respostas_sim")
+    )
+    return (
+        levels.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
+        .groupBy("id_regiao", "respostas_sim")
+        .agg(F.count(F.lit(1)).alias("familias"))
+    )
