@@ -138,19 +138,32 @@ def type_bound_violations(raw: Mapping[str, DataFrame], text_limit: int = schema
     """
     frames = []
     for table, df in raw.items():
-        checks = []
-        for c in TEXT_BOUNDS.get(table, ()):
-            bad = ~is_missing(c) & (F.length(c) > text_limit)
-            checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"))))
-        for c, precision in DECIMAL_BOUNDS.get(table, ()):
-            bad = ~is_missing(c) & locale_decimal(c, precision, 2, strict=False).isNull()
-            checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"))))
-        if not checks:
+        texts = TEXT_BOUNDS.get(table, ())
+        numbers = DECIMAL_BOUNDS.get(table, ())
+        checked = [c for c in texts] + [c for c, _ in numbers]
+        if not checked:
             continue
-        cells = df.select(F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v"))
-        frames.append(
-            cells.groupBy("v.column", "v.raw")
+        # Count each distinct (column, value) first: checking a few distinct values is far
+        # cheaper than checking every line, and the count is combined on the map side.
+        values = (
+            df.select(
+                F.explode(
+                    F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"))
+                              for c in checked])
+                ).alias("v")
+            )
+            .select("v.*")
+            .filter(~is_missing(F.col("raw")))
+            .groupBy("column", "raw")
             .agg(F.count(F.lit(1)).alias("lines"))
-            .select(F.lit(table).alias("table"), "column", "raw", "lines")
+        )
+        bad = F.lit(False)
+        for c in texts:
+            bad = bad | ((F.col("column") == c) & (F.length("raw") > text_limit))
+        for c, precision in numbers:
+            parsed = locale_decimal(F.col("raw"), precision, 2, strict=False)
+            bad = bad | ((F.col("column") == c) & parsed.isNull())
+        frames.append(
+            values.filter(bad).select(F.lit(table).alias("table"), "column", "raw", "lines")
         )
     return _union_all(frames)

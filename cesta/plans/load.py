@@ -34,7 +34,7 @@ def unloadable_lines(survey: DataFrame, text_limit: int = schema.TEXT_LIMIT) ->
     (present but not a number or too large for decimal(10,2)), 'length' (a stored text column
     longer than ``text_limit`` characters).  Columns: entrega_id, linha, reason, raw.
     """
-    age = whole_years("idade")
+    age = F.col("idade_anos") if "idade_anos" in survey.columns else whole_years("idade")
     checks = [
         F.when(
             age.isNull() | (age < 0),
@@ -85,7 +85,13 @@ class LoadRejected(RuntimeError):
 
 
 def validate(model: Model, survey: DataFrame, economy: DataFrame) -> None:
-    failed = [name for name, df in audit_model(model, survey, economy).items() if not df.isEmpty()]
+    """Raise when any audit finds a violation; all audits run as one Spark job."""
+    audits = audit_model(model, survey, economy)
+    hits = [df.limit(1).select(F.lit(name).alias("audit")) for name, df in audits.items()]
+    found = hits[0]
+    for h in hits[1:]:
+        found = found.unionByName(h)
+    failed = sorted({r.audit for r in found.collect()})
     if failed:
         raise LoadRejected("load rejected, violations in: " + ", ".join(failed))
 
