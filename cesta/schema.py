@@ -4,8 +4,8 @@
       |             `-1:1- seguranca_alimentar
       `-1:N- indicador_economico - {pib, impostos, valor_adicionado_bruto}
 
-Table and column names are Portuguese because they are the data contract shared with the
-survey's users; code around them is English.
+Table and column names are Portuguese because they are the names the survey's users work
+with; code around them is English.
 """
 
 from __future__ import annotations
