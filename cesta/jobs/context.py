@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cesta import schema
 from cesta.plans.load import load_model, stored_row_counts
-from cesta.plans.model import Model
+from cesta.plans.model import PROFILE, PROFILE_COLUMNS, Model
 from cesta.session import checkpoint_dir
 from cesta.sources.store import ModelStore, input_fingerprint
 from cesta.sources.tables import ECONOMY, SURVEY, read_economy, read_survey, table_path
@@ -35,7 +35,7 @@ def model_store(spark: SparkSession) -> ModelStore:
 
 def inputs_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     return input_fingerprint(
-        spark, [table_path(tables_dir, SURVEY), table_path(tables_dir, ECONOMY)], "model-v1"
+        spark, [table_path(tables_dir, SURVEY), table_path(tables_dir, ECONOMY)], "model-v2"
     )
 
 
@@ -66,7 +66,10 @@ def stored_model(spark: SparkSession, tables_dir: str) -> Model:
     if paths is None:
         paths, _ = load_and_count(spark, tables_dir)
     tables = {name: spark.read.parquet(*paths[name]) for name in schema.TABLES}
-    return Model(tables=tables)
+    extras = {}
+    if PROFILE in paths:
+        extras[PROFILE] = spark.read.parquet(*paths[PROFILE]).select(*PROFILE_COLUMNS)
+    return Model(tables=tables, extras=extras)
 
 
 def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:

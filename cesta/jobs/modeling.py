@@ -61,42 +61,9 @@ def region_economic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return economy_profile(stored_model(spark, tables_dir))
 
 
-def person_profile(model: m.Model) -> DataFrame:
-    """One wide row per person with household, region, diet, schooling, care and food security."""
-    return (
-        model["pessoa"]
-        .join(model["alimentacao"].drop("refeicao_escola_creche",
-                                        "dificuldade_acesso_alimento_saudavel"), "id_pessoa")
-        .join(model["escolaridade"].drop("matriculado"), "id_pessoa")
-        .join(model["acesso_saude"], "id_pessoa")
-        .join(
-            model["familia"]
-            .select("id_familia", "id_regiao", "renda_familiar", "situacao")
-            .join(
-                model["seguranca_alimentar"].select(
-                    "id_familia", "menor_18_sentiu_fome", "menor_18_sem_comer",
-                    "morador_insuficiente",
-                ),
-                "id_familia",
-            )
-            .join(model["regiao"], "id_regiao"),
-            "id_familia",
-        )
-        .select(
-            "id_pessoa", "id_familia", "id_regiao", "nome_regiao", "sexo", "idade",
-            "renda_familiar", "situacao", "consome_frutas_frequentemente",
-            "consome_alimentos_ultraprocessados", "frequenta_escola_creche",
-            "local_mais_frequente", "menor_18_sentiu_fome", "menor_18_sem_comer",
-            "morador_insuficiente",
-        )
-    )
-
-
 def person_profile_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The person profile, written partitioned by region for report reads."""
-    view = person_profile(stored_model(spark, tables_dir))
-    stored = write_and_read(view, spark, "person_profile", partition_by=["id_regiao"])
-    return stored.select(*view.columns)
+    """The person profile, which the full load writes partitioned by region for report reads."""
+    return stored_model(spark, tables_dir).profile()
 
 
 def survey_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cesta import schema
 from cesta.functions.cells import is_missing
 from cesta.functions.numbers import locale_decimal, whole_years
 from cesta.operators import integrity
-from cesta.plans.model import Model, build_model
+from cesta.plans.model import PROFILE, Model, build_model
 from cesta.sources.store import ModelStore
 
 SURVEY_TEXT_COLUMNS = integrity.TEXT_BOUNDS["survey_answers"]
@@ -131,7 +131,9 @@ def load_model(
     tables = dict(model.tables)
     tables[LOADED] = model.keyed.select("entrega_id").distinct()
     tables[ORIGIN] = model.keyed.select("id_pessoa", "entrega_id", "linha")
-    paths = store.write(tables, fingerprint, on_table_written)
+    if PROFILE in model.extras:
+        tables[PROFILE] = model.extras[PROFILE]
+    paths = store.write(tables, fingerprint, on_table_written, {PROFILE: ["id_regiao"]})
     return paths, stored_row_counts(spark, paths)
 
 

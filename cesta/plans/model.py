@@ -134,6 +134,16 @@ def economic_tables(economy: DataFrame, regiao: DataFrame, strict: bool = True)
     )
 
 
+# The person profile: one wide row per person, the shared base of the reports.
+PROFILE = "perfil_pessoa"
+PROFILE_COLUMNS = (
+    "id_pessoa", "id_familia", "id_regiao", "nome_regiao", "sexo", "idade", "renda_familiar",
+    "situacao", "consome_frutas_frequentemente", "consome_alimentos_ultraprocessados",
+    "frequenta_escola_creche", "local_mais_frequente", "menor_18_sentiu_fome",
+    "menor_18_sem_comer", "morador_insuficiente",
+)
+
+
 @dataclass
 class Model:
     """The eleven model tables plus the keyed survey they were projected from."""
@@ -146,6 +156,11 @@ class Model:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def profile(self) -> DataFrame:
+        """The stored person profile when the model has one, else joined from the tables."""
+        stored = self.extras.get(PROFILE)
+        return stored if stored is not None else person_profile(self)
+
     def register(self, prefix: str = "") -> None:
         """Expose every table as a temporary view, for SQL reports."""
         for name, df in self.tables.items():
@@ -178,6 +193,62 @@ def typed_lines(survey: DataFrame) -> DataFrame:
     )
 
 
+def person_profile(model: "Model") -> DataFrame:
+    """One wide row per person joined from the model tables (household answers included)."""
+    households = (
+        model["familia"]
+        .select("id_familia", "id_regiao", "renda_familiar", "situacao")
+        .join(
+            model["seguranca_alimentar"].select(
+                "id_familia", "menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente"
+            ),
+            "id_familia",
+        )
+        .join(model["regiao"], "id_regiao")
+    )
+    return (
+        model["pessoa"]
+        .join(model["alimentacao"].drop("refeicao_escola_creche",
+                                        "dificuldade_acesso_alimento_saudavel"), "id_pessoa")
+        .join(model["escolaridade"].drop("matriculado"), "id_pessoa")
+        .join(model["acesso_saude"], "id_pessoa")
+        .join(households, "id_familia")
+        .select(*PROFILE_COLUMNS)
+    )
+
+
+def profile_from_keyed(keyed: DataFrame, regiao: DataFrame, strict: bool = True) -> DataFrame:
+    """The person profile straight from the keyed lines: each line already carries the
+    person's answers and household key, so only the household's first-line answers are
+    joined back (one join on id_familia), and the region dimension is small."""
+    first = keyed.filter("primeira").select(
+        "id_familia",
+        *[F.col(c).alias(f"__h_{c}") for c in
+          ("menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente")],
+    )
+    return (
+        keyed.drop("menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente")
+        .join(first, "id_familia")
+        .join(regiao, "nome_regiao")
+        .select(
+            "id_pessoa",
+            "id_familia",
+            "id_regiao",
+            "nome_regiao",
+            "sexo",
+            F.col("idade_anos").alias("idade"),
+            locale_decimal("renda_familiar", 10, 2, strict=strict).alias("renda_familiar"),
+            "situacao",
+            "consome_frutas_frequentemente",
+            "consome_alimentos_ultraprocessados",
+            "frequenta_escola_creche",
+            "local_mais_frequente",
+            *[F.col(f"__h_{c}").alias(c) for c in
+              ("menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente")],
+        )
+    )
+
+
 def survey_tables(keyed: DataFrame, regiao: DataFrame, strict: bool = True) -> dict[str, DataFrame]:
     """The seven survey-side tables from keyed typed lines (id_pessoa, id_familia, primeira)."""
     households = keyed.filter("primeira")
@@ -253,4 +324,5 @@ def build_model(survey: DataFrame, economy: DataFrame, strict: bool = True) -> M
     tables.update(economic_model_tables(econ))
     tables.update(survey_tables(keyed, regiao, strict=strict))
     ordered = {name: tables[name] for name in schema.TABLES}
-    return Model(tables=ordered, keyed=keyed, economy=econ)
+    profile = profile_from_keyed(keyed, regiao, strict=strict)
+    return Model(tables=ordered, keyed=keyed, economy=econ, extras={PROFILE: profile})

@@ -1,10 +1,10 @@
 """The survey's five reports and the measures derived from them, over the eleven-table model.
 
 Each report answers one association question between a region's economy (through its
-indicator's value-added, GDP and tax rows) and a welfare measure of its people.  People are
-first reduced to one row per household (count and flag sums) so that every later join and
-aggregation works on households, not on people; region-level results are then joined to the
-region's economic profile.
+indicator's value-added, GDP and tax rows) and a welfare measure of its people.  People are read
+from the person profile the load writes (one wide row per person with the household's
+answers and region), so reports aggregate a single table without person-level joins;
+region-level results are then joined to the region's economic profile.
 
 Rules that define the results:
 * rates divide by all people or children counted, so non-answers stay in the denominator, and
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cesta.functions.codes import PRIVATE_CARE_KEYWORDS, contains_any
 from cesta.functions.measures import percentage, rescale_round
 from cesta.operators.numbering import ntile
-from cesta.plans.model import Model
+from cesta.plans.model import PROFILE_COLUMNS, Model
 
 
 def economy_profile(model: Model) -> DataFrame:
@@ -65,22 +65,15 @@ def _value_added(model: Model, columns: Sequence[str]) -> DataFrame:
 
 def household_child_hunger(model: Model, min_age: int = 0, max_age: int = 14) -> DataFrame:
     """Per household with children, its region, child count and child-hunger score (0-2 or null)."""
-    kids = (
-        model["pessoa"]
-        .filter(F.col("idade").between(min_age, max_age))
-        .groupBy("id_familia")
-        .agg(F.count(F.lit(1)).alias("total_criancas"))
-    )
-    flags = model["seguranca_alimentar"].select(
-        "id_familia",
-        (
-            F.col("menor_18_sentiu_fome").cast("int") + F.col("menor_18_sem_comer").cast("int")
-        ).alias("inseguranca_infantil_flag"),
-    )
+    score = F.col("menor_18_sentiu_fome").cast("int") + F.col("menor_18_sem_comer").cast("int")
     return (
-        kids.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
-        .join(flags, "id_familia")
-        .select("id_regiao", "id_familia", "total_criancas", "inseguranca_infantil_flag")
+        model.profile()
+        .filter(F.col("idade").between(min_age, max_age))
+        .groupBy("id_regiao", "id_familia")
+        .agg(
+            F.count(F.lit(1)).alias("total_criancas"),
+            F.max(score).alias("inseguranca_infantil_flag"),
+        )
     )
 
 
@@ -115,15 +108,9 @@ def agriculture_child_hunger(model: Model, min_age: int = 0, max_age: int = 14)
 
 def people_food_access_by_region(model: Model) -> DataFrame:
     """Per region: people, and people whose household reports insufficient food (null if no answer)."""
-    people = model["pessoa"].groupBy("id_familia").agg(F.count(F.lit(1)).alias("pessoas"))
-    hh = people.join(model["familia"].select("id_familia", "id_regiao"), "id_familia").join(
-        model["seguranca_alimentar"].select("id_familia", "morador_insuficiente"), "id_familia"
-    )
-    return hh.groupBy("id_regiao").agg(
-        F.sum("pessoas").alias("total_pessoas"),
-        F.sum(F.col("morador_insuficiente").cast("long") * F.col("pessoas")).alias(
-            "pessoas_dif_acesso"
-        ),
+    return model.profile().groupBy("id_regiao").agg(
+        F.count(F.lit(1)).alias("total_pessoas"),
+        F.sum(F.col("morador_insuficiente").cast("long")).alias("pessoas_dif_acesso"),
     )
 
 
@@ -150,22 +137,11 @@ def private_care_by_region(
     model: Model, keywords: Sequence[str] = PRIVATE_CARE_KEYWORDS
 ) -> DataFrame:
     """Per region: people, and people whose usual place of care contains a keyword."""
-    care = model["pessoa"].select("id_pessoa", "id_familia").join(
-        model["acesso_saude"], "id_pessoa"
-    )
-    per_hh = care.groupBy("id_familia").agg(
-        F.count(F.lit(1)).alias("pessoas"),
+    return model.profile().groupBy("id_regiao").agg(
         F.sum(F.when(contains_any("local_mais_frequente", keywords), 1).otherwise(0)).alias(
-            "particular"
+            "qtde_particular"
         ),
-    )
-    return (
-        per_hh.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
-        .groupBy("id_regiao")
-        .agg(
-            F.sum("particular").alias("qtde_particular"),
-            F.sum("pessoas").alias("total_pessoas"),
-        )
+        F.count(F.lit(1)).alias("total_pessoas"),
     )
 
 
@@ -221,17 +197,8 @@ def income_quartile_diet(
     '2350.0' as 23500.00, so the published report divides by 10).
     """
     quartiles = household_income_quartiles(model["familia"], tiles)
-    if by_region:
-        quartiles = quartiles.join(
-            model["familia"].select("id_familia", "id_regiao"), "id_familia"
-        )
-    kids = (
-        model["pessoa"]
-        .filter(F.col("idade") < age_below)
-        .select("id_pessoa", "id_familia")
-        .join(model["alimentacao"], "id_pessoa")
-    )
-    per_hh = kids.groupBy("id_familia").agg(
+    kids = model.profile().filter(F.col("idade") < age_below)
+    per_hh = kids.groupBy("id_familia", "id_regiao").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("consome_frutas_frequentemente").cast("long")).alias("frutas"),
         F.sum(F.col("consome_alimentos_ultraprocessados").cast("long")).alias("ultra"),
@@ -270,19 +237,19 @@ def income_quartile_diet(
 def enrollment_by_region(
     model: Model, age_below: int = 18, flag: str = "frequenta_escola_creche"
 ) -> DataFrame:
-    kids = (
-        model["pessoa"]
-        .filter(F.col("idade") < age_below)
-        .select("id_pessoa", "id_familia")
-        .join(model["escolaridade"].select("id_pessoa", flag), "id_pessoa")
-    )
-    per_hh = kids.groupBy("id_familia").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col(flag).cast("long")).alias("k")
-    )
-    return (
-        per_hh.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
-        .groupBy("id_regiao")
-        .agg(F.sum("n").alias("total_criancas"), F.sum("k").alias("criancas_matriculadas"))
+    if flag in PROFILE_COLUMNS:
+        kids = model.profile().filter(F.col("idade") < age_below).select("id_regiao", flag)
+    else:
+        kids = (
+            model["pessoa"]
+            .filter(F.col("idade") < age_below)
+            .select("id_pessoa", "id_familia")
+            .join(model["escolaridade"].select("id_pessoa", flag), "id_pessoa")
+            .join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
+        )
+    return kids.groupBy("id_regiao").agg(
+        F.count(F.lit(1)).alias("total_criancas"),
+        F.sum(F.col(flag).cast("long")).alias("criancas_matriculadas"),
     )
 
 
@@ -350,10 +317,7 @@ def private_care_by_income_quartile(
     model: Model, tiles: int = 4, keywords: Sequence[str] = PRIVATE_CARE_KEYWORDS
 ) -> DataFrame:
     """Per income quartile, the share of people who usually seek private care."""
-    care = model["pessoa"].select("id_pessoa", "id_familia").join(
-        model["acesso_saude"], "id_pessoa"
-    )
-    per_hh = care.groupBy("id_familia").agg(
+    per_hh = model.profile().groupBy("id_familia").agg(
         F.count(F.lit(1)).alias("pessoas"),
         F.sum(F.when(contains_any("local_mais_frequente", keywords), 1).otherwise(0)).alias(
             "particular"
@@ -481,10 +445,11 @@ def school_meal_vs_enrollment(model: Model, age_below: int = 18) -> DataFrame:
 
 def household_size_distribution(model: Model) -> DataFrame:
     """Per region, how many households have each number of members."""
-    sizes = model["pessoa"].groupBy("id_familia").agg(F.count(F.lit(1)).alias("moradores"))
+    sizes = model.profile().groupBy("id_regiao", "id_familia").agg(
+        F.count(F.lit(1)).alias("moradores")
+    )
     return (
-        sizes.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
-        .groupBy("id_regiao", "moradores")
+        sizes.groupBy("id_regiao", "moradores")
         .agg(F.count(F.lit(1)).alias("familias"))
         .join(model["regiao"], "id_regiao")
         .select("id_regiao", "nome_regiao", "moradores", "familias")
@@ -493,18 +458,14 @@ def household_size_distribution(model: Model) -> DataFrame:
 
 def age_sex_structure(model: Model, band: int = 5) -> DataFrame:
     """People per region, sex code and age band (band = 5 * floor(age / 5))."""
-    people = model["pessoa"].select(
-        "id_familia",
-        "sexo",
-        (F.floor(F.col("idade") / band) * band).cast("int").alias("faixa_inicio"),
-    )
-    per_hh = people.groupBy("id_familia", "sexo", "faixa_inicio").agg(
-        F.count(F.lit(1)).alias("n")
-    )
     return (
-        per_hh.join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
-        .groupBy("id_regiao", "sexo", "faixa_inicio")
-        .agg(F.sum("n").alias("pessoas"))
+        model.profile()
+        .groupBy(
+            "id_regiao",
+            "sexo",
+            (F.floor(F.col("idade") / band) * band).cast("int").alias("faixa_inicio"),
+        )
+        .agg(F.count(F.lit(1)).alias("pessoas"))
     )
 
 

@@ -104,8 +104,12 @@ class ModelStore:
         tables: Mapping[str, DataFrame],
         fingerprint: str,
         on_table_written: Callable[[str, str], None] | None = None,
-    ) -> dict[str, str]:
-        """Write every table of the version (reusing finished ones), then publish its manifest."""
+        partition_by: Mapping[str, list[str]] | None = None,
+    ) -> dict[str, list[str]]:
+        """Write every table of the version (reusing finished ones), then publish its manifest.
+
+        ``partition_by`` names partition columns for tables written as folders per value.
+        """
         folder = self.attempt_folder(fingerprint)
         done = self.finished_tables(fingerprint)
         paths: dict[str, list[str]] = {}
@@ -114,7 +118,10 @@ class ModelStore:
                 paths[name] = [done[name]]
                 continue
             path = f"{folder}/{name}__{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
+            writer = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(path)
             paths[name] = [path]
             if on_table_written is not None:
                 on_table_written(name, path)
