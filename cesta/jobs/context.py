@@ -10,7 +10,7 @@ from cesta import schema
 from cesta.plans.load import load_model, stored_row_counts
 from cesta.plans.model import PROFILE, PROFILE_COLUMNS, Model
 from cesta.session import checkpoint_dir
-from cesta.sources.store import ModelStore, input_fingerprint
+from cesta.sources.store import ModelStore, input_fingerprint, read_parts
 from cesta.sources.tables import ECONOMY, SURVEY, read_economy, read_survey, table_path
 
 OUTPUT_SETTING = "cesta.output.dir"
@@ -65,10 +65,10 @@ def stored_model(spark: SparkSession, tables_dir: str) -> Model:
     paths = store.published(fp)
     if paths is None:
         paths, _ = load_and_count(spark, tables_dir)
-    tables = {name: spark.read.parquet(*paths[name]) for name in schema.TABLES}
+    tables = {name: read_parts(spark, paths[name]) for name in schema.TABLES}
     extras = {}
     if PROFILE in paths:
-        extras[PROFILE] = spark.read.parquet(*paths[PROFILE]).select(*PROFILE_COLUMNS)
+        extras[PROFILE] = read_parts(spark, paths[PROFILE]).select(*PROFILE_COLUMNS)
     return Model(tables=tables, extras=extras)
 
 

@@ -17,7 +17,7 @@ from cesta.functions.cells import is_missing
 from cesta.functions.numbers import locale_decimal, whole_years
 from cesta.operators import integrity
 from cesta.plans.model import PROFILE, Model, build_model
-from cesta.sources.store import ModelStore
+from cesta.sources.store import ModelStore, read_parts
 
 SURVEY_TEXT_COLUMNS = integrity.TEXT_BOUNDS["survey_answers"]
 
@@ -139,4 +139,4 @@ def load_model(
 
 def stored_row_counts(spark: SparkSession, paths: dict[str, list[str]]) -> DataFrame:
     """(table, row_count) of the eleven model tables of a stored version."""
-    return row_counts({name: spark.read.parquet(*paths[name]) for name in schema.TABLES})
+    return row_counts({name: read_parts(spark, paths[name]) for name in schema.TABLES})

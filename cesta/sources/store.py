@@ -140,14 +140,21 @@ class ModelStore:
         )
 
     def append(
-        self, base: dict[str, list[str]], additions: Mapping[str, DataFrame], fingerprint: str
+        self,
+        base: dict[str, list[str]],
+        additions: Mapping[str, DataFrame],
+        fingerprint: str,
+        partition_by: Mapping[str, list[str]] | None = None,
     ) -> dict[str, list[str]]:
         """Write new parts for some tables and publish base + parts as a new version."""
         folder = f"{self.root}/appends/{uuid.uuid4().hex}"
         paths = {name: list(parts) for name, parts in base.items()}
         for name, df in additions.items():
             path = f"{folder}/{name}"
-            df.write.mode("errorifexists").parquet(path)
+            writer = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(path)
             paths.setdefault(name, []).append(path)
         self._publish(fingerprint, paths)
         return paths
@@ -175,7 +182,7 @@ class ModelStore:
         paths = self.current()
         if paths is None:
             raise FileNotFoundError(f"no published version in {self.root}")
-        return {name: self.spark.read.parquet(*parts) for name, parts in paths.items()}
+        return {name: read_parts(self.spark, parts) for name, parts in paths.items()}
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
@@ -193,3 +200,16 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
         for e in sorted(entries):
             h.update(e.encode("utf-8"))
     return h.hexdigest()[:20]
+
+
+def read_parts(spark: SparkSession, parts: list[str]) -> DataFrame:
+    """One table stored as several Parquet parts (a load plus appends), read as one frame.
+
+    Parts are read one by one and stacked by column name, since partitioned parts each have
+    their own root folder.
+    """
+    frames = [spark.read.parquet(p) for p in parts]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
