@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cesta.jobs.context import write_and_read
 from cesta.plans import load as L
 from cesta.plans import quality as q
-from cesta.plans.model import ECONOMIC_VALUES
 from cesta.sources.tables import read_deliveries, read_economy, read_survey
 
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cesta.functions.measures import percentage
 from cesta.jobs.context import stored_model
 from cesta.plans import reports as r
 
