@@ -41,3 +41,40 @@ def test_ntile_matches_builtin(spark):
 def test_ntile_empty(spark):
     df = spark.range(0).select("id")
     assert ntile(df, ["id"], "t", 4).count() == 0
+
+
+def test_sequence_with_a_hot_leading_key(spark):
+    """A third of the rows share the leading sort value; later columns still order them."""
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("a"),
+        (F.col("id") * 7 % 3000).alias("b"),
+    )
+    out = sequence(df.repartition(5), ["a", "b"], "n").toPandas().sort_values("n")
+    assert list(out.n) == list(range(1, 3001))
+    keys = list(zip(out.a, out.b))
+    assert keys == sorted(keys)
+
+
+def test_household_ids_with_a_hot_household(spark):
+    """One household key holds a third of all lines, missing cells included (invented rows)."""
+    from cesta.plans.model import assign_households, number_lines
+
+    rows = []
+    for i in range(900):
+        if i % 3 == 0:
+            rows.append((1, i + 2, "Sul", None, None, "Casa"))
+        else:
+            rows.append((1, i + 2, "Norte", "Urbano", str(i % 40), "Casa"))
+    df = spark.createDataFrame(
+        rows, "entrega_id long, linha int, nome_regiao string, situacao string, "
+        "renda_familiar string, tipo_morada string",
+    )
+    keyed = assign_households(number_lines(df.repartition(4))).toPandas().sort_values("row_ord")
+    first_seen = {}
+    expected = []
+    for r in keyed.itertuples():
+        key = (r.nome_regiao, r.situacao, r.renda_familiar, r.tipo_morada)
+        first_seen.setdefault(key, len(first_seen) + 1)
+        expected.append(first_seen[key])
+    assert list(keyed.id_familia) == expected
+    assert keyed.primeira.sum() == len(first_seen)
