@@ -452,6 +452,104 @@ _RAW: dict[str, str] = {
 }
 
 
+_PK = {
+    "regiao": ("id_regiao",), "familia": ("id_familia",), "pessoa": ("id_pessoa",),
+    "acesso_saude": ("id_pessoa",), "escolaridade": ("id_pessoa",), "alimentacao": ("id_pessoa",),
+    "seguranca_alimentar": ("id_familia",), "indicador_economico": ("id_indicador",),
+    "valor_adicionado_bruto": ("id_indicador",), "impostos": ("id_regiao", "id_indicador"),
+    "pib": ("id_regiao", "id_indicador"),
+}
+_FK = (
+    ("familia", "id_regiao", "regiao", "id_regiao"),
+    ("indicador_economico", "id_regiao", "regiao", "id_regiao"),
+    ("impostos", "id_regiao", "regiao", "id_regiao"),
+    ("pib", "id_regiao", "regiao", "id_regiao"),
+    ("pessoa", "id_familia", "familia", "id_familia"),
+    ("seguranca_alimentar", "id_familia", "familia", "id_familia"),
+    ("acesso_saude", "id_pessoa", "pessoa", "id_pessoa"),
+    ("escolaridade", "id_pessoa", "pessoa", "id_pessoa"),
+    ("alimentacao", "id_pessoa", "pessoa", "id_pessoa"),
+    ("impostos", "id_indicador", "indicador_economico", "id_indicador"),
+    ("pib", "id_indicador", "indicador_economico", "id_indicador"),
+    ("valor_adicionado_bruto", "id_indicador", "indicador_economico", "id_indicador"),
+)
+_REQUIRED = [(t, c) for t, cols in _PK.items() for c in cols] + [
+    (t, c) for t, c in (
+        ("regiao", "nome_regiao"), ("familia", "id_regiao"), ("pessoa", "id_familia"),
+        ("pessoa", "sexo"), ("indicador_economico", "id_regiao"),
+    )
+]
+
+_TAILS["audit_primary_keys"] = " UNION ALL ".join(
+    f"""SELECT '{t}' AS "table",
+           concat_ws('|', {", ".join(f"coalesce(CAST({k} AS VARCHAR), 'NULL')" for k in key)}) AS key_value,
+           CAST(COUNT(*) AS BIGINT) AS occurrences
+        FROM {t} GROUP BY {", ".join(key)}
+        HAVING COUNT(*) > 1 OR {" OR ".join(f"{k} IS NULL" for k in key)}"""
+    for t, key in _PK.items()
+)
+_TAILS["audit_foreign_keys"] = " UNION ALL ".join(
+    f"""SELECT '{c}' AS child_table, '{col}' AS "column", CAST(x.{col} AS BIGINT) AS value,
+           CAST(COUNT(*) AS BIGINT) AS "rows"
+        FROM {c} x WHERE x.{col} IS NOT NULL AND x.{col} NOT IN (SELECT {pc} FROM {p})
+        GROUP BY x.{col}"""
+    for c, col, p, pc in _FK
+)
+_TAILS["audit_not_null"] = " UNION ALL ".join(
+    f"""SELECT '{t}' AS "table", '{c}' AS "column", CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls FROM {t}"""
+    for t, c in _REQUIRED
+)
+_TAILS["reports_region_prefix_filter"] = _TAILS["run_report_set"].replace(
+    "FROM economy e JOIN region_hunger h ON h.id_regiao = e.id_regiao",
+    "FROM economy e JOIN region_hunger h ON h.id_regiao = e.id_regiao "
+    "WHERE CAST(e.id_regiao AS VARCHAR) LIKE '43%'",
+).replace(
+    "JOIN region_care c ON c.id_regiao = e.id_regiao",
+    "JOIN region_care c ON c.id_regiao = e.id_regiao WHERE CAST(e.id_regiao AS VARCHAR) LIKE '43%'",
+).replace(
+    "JOIN region_school s ON s.id_regiao = e.id_regiao",
+    "JOIN region_school s ON s.id_regiao = e.id_regiao WHERE CAST(e.id_regiao AS VARCHAR) LIKE '43%'",
+)
+
+_TEXT_BOUNDED = ("nome_regiao", "situacao", "tipo_morada", "local_mais_frequente",
+                 "refeicao_escola_creche")
+_RAW["audit_type_bounds"] = " UNION ALL ".join(
+    [
+        f"""SELECT 'survey_answers' AS "table", '{c}' AS "column", {c} AS raw,
+               CAST(COUNT(*) AS BIGINT) AS lines
+            FROM survey_answers WHERE {_present(c)} IS NOT NULL AND length({c}) > 100 GROUP BY {c}"""
+        for c in _TEXT_BOUNDED
+    ]
+    + [
+        f"""SELECT 'survey_answers', 'renda_familiar', renda_familiar, CAST(COUNT(*) AS BIGINT)
+            FROM survey_answers WHERE {_present('renda_familiar')} IS NOT NULL
+              AND {_number('renda_familiar', 10, 'TRY_CAST')} IS NULL GROUP BY renda_familiar""",
+        """SELECT 'economic_accounts', 'nome_regiao', nome_regiao, CAST(COUNT(*) AS BIGINT)
+            FROM economic_accounts WHERE length(nome_regiao) > 100 GROUP BY nome_regiao""",
+    ]
+    + [
+        f"""SELECT 'economic_accounts', '{raw}', {raw}, CAST(COUNT(*) AS BIGINT)
+            FROM economic_accounts WHERE {_present(raw)} IS NOT NULL
+              AND {_number(raw, p, 'TRY_CAST')} IS NULL GROUP BY {raw}"""
+        for raw, _, p in _ECON
+    ]
+)
+_RAW["quarantine_unloadable_lines"] = " UNION ALL ".join(
+    [
+        f"""SELECT entrega_id, linha, 'idade' AS reason, idade AS raw FROM survey_answers
+            WHERE {_age('idade')} IS NULL OR {_age('idade')} < 0""",
+        f"""SELECT entrega_id, linha, 'renda_familiar', renda_familiar FROM survey_answers
+            WHERE {_present('renda_familiar')} IS NOT NULL
+              AND {_number('renda_familiar', 10, 'TRY_CAST')} IS NULL""",
+    ]
+    + [
+        f"""SELECT entrega_id, linha, 'length', {c} FROM survey_answers
+            WHERE {_present(c)} IS NOT NULL AND length({c}) > 100"""
+        for c in _TEXT_BOUNDED
+    ]
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> complete DuckDB SQL text."""
     out = {name: MODEL + tail for name, tail in _TAILS.items()}
