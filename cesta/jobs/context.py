@@ -72,6 +72,18 @@ def stored_model(spark: SparkSession, tables_dir: str) -> Model:
     return Model(tables=tables, extras=extras)
 
 
+def model_for_audit(spark: SparkSession, tables_dir: str) -> Model:
+    """The model as built before its audits: the published one when the load already ran
+    (it passed them), otherwise a fresh build that is not validated and not published."""
+    from cesta.plans.model import build_model
+
+    paths = model_store(spark).published(inputs_fingerprint(spark, tables_dir))
+    if paths is not None:
+        return Model(tables={name: read_parts(spark, paths[name]) for name in schema.TABLES})
+    return build_model(read_survey(spark, tables_dir), read_economy(spark, tables_dir),
+                       strict=False)
+
+
 def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
     """Write a job's result as Parquet to a fresh folder and return it read back."""
     path = fresh_output(spark, name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cesta.jobs.context import stored_model
+from cesta.jobs.context import model_for_audit, stored_model
 from cesta.plans import reports as r
 
 
@@ -76,25 +76,25 @@ def food_insecurity_flags_by_region(spark: SparkSession, tables_dir: str) -> Dat
 def audit_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cesta.operators.integrity import primary_key_violations
 
-    return primary_key_violations(stored_model(spark, tables_dir).tables)
+    return primary_key_violations(model_for_audit(spark, tables_dir).tables)
 
 
 def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cesta.operators.integrity import foreign_key_violations
 
-    return foreign_key_violations(stored_model(spark, tables_dir).tables)
+    return foreign_key_violations(model_for_audit(spark, tables_dir).tables)
 
 
 def audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cesta.operators.integrity import not_null_counts
 
-    return not_null_counts(stored_model(spark, tables_dir).tables)
+    return not_null_counts(model_for_audit(spark, tables_dir).tables)
 
 
 def audit_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cesta.operators.integrity import domain_violations
 
-    return domain_violations(stored_model(spark, tables_dir)["pessoa"])
+    return domain_violations(model_for_audit(spark, tables_dir)["pessoa"])
 
 
 def run_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
