@@ -210,9 +210,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     entries = materialize(classes.select(F.explode("bands").alias("bucket"), "class"), "buckets")
     lowest = entries.groupBy("bucket").agg(F.min("class").alias("b"), F.max("class").alias("top")).where("b < top")
     near = components(entries.join(lowest, "bucket").select(F.col("class").alias("a"), "b"))
-    source = (sets.join(near.withColumnsRenamed({"node": "class", "component": "neighbourhood"}), "class")
-              .groupBy("class", "neighbourhood", "n_shingles")
+    # grouped before the join, so that copies by the thousand arrive there as one row
+    source = (sets.groupBy("class", "n_shingles")
               .agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))).alias("first"))
+              .join(near.withColumnsRenamed({"node": "class", "component": "neighbourhood"}), "class")
               .select("class", "neighbourhood", "n_shingles", "first.*"))
     members = (docs.join(source, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
                .select("class", "neighbourhood", "n_shingles", "text").dropDuplicates(["class"]))
