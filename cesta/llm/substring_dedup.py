@@ -100,7 +100,6 @@ def _anchor_rows(window: int):
                 row = np.searchsorted(offsets, place, side="right") - 1
                 table = pa.table({
                     "doc_id": batch.column("doc_id").slice(at, len(texts)).take(pa.array(row)),
-                    "text_key": batch.column("text_key").slice(at, len(texts)).take(pa.array(row)),
                     "place": (place - offsets[row]).astype(np.int32),
                     "name": name.view(np.int64),
                 })
@@ -120,7 +119,9 @@ def _window_rows(window: int):
                 anchor = np.asarray(places.flatten()) + offsets[row]
                 low = np.maximum(anchor + CONTEXT - window, offsets[row])
                 high = np.minimum(anchor, offsets[row + 1] - window)
-                low, high, row = low[low <= high], high[low <= high], row[low <= high]
+                # texts with the same id share their places, so some may not fit this text
+                fits = low <= high
+                low, high = low[fits], high[fits]
                 edge = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edge, low, 1)
                 np.add.at(edge, high + 1, -1)
@@ -174,23 +175,22 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     ordered = docs.where("doc_id is not null and text is not null")
-    found = materialize(
-        ordered.mapInArrow(_anchor_rows(window), "doc_id long, text_key long, place int, name long"),
-        "anchors")
-    several = "min(doc_id) < max(doc_id)"
-    shared = found.groupBy("name").agg(F.expr(several).alias("several")).where("several").select("name")
-    places = (found.join(shared, "name").groupBy("doc_id", "text_key")
-              .agg(F.collect_set("place").alias("places")))
-    windows = materialize(
-        ordered.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places")
-        .mapInArrow(_window_rows(window), "doc_id long, text_key long, start int, name long, check int"),
-        "windows")
+    found = materialize(ordered.mapInArrow(_anchor_rows(window), "doc_id long, place int, name long"), "anchors")
+    shared = found.groupBy("name").agg(F.expr("min(doc_id) < max(doc_id)").alias("several")).where("several").select("name")
+    places = found.join(shared, "name").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    # not written: within one plan, this join and the last one share a single shuffle of the texts
+    windows = (ordered.join(places, "doc_id").select("doc_id", "text_key", "text", "places")
+               .mapInArrow(_window_rows(window), "doc_id long, text_key long, start int, name long, check int"))
     first = (windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").select("name", "check", "first"))
     starts = (windows.join(first, ["name", "check"]).where("first < doc_id")
-              .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
-    return (docs.join(starts, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts")
-            .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept_text string"))
+              .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "starts")).alias("by_text")))
+    own = F.get(F.filter("by_text", lambda x: x["text_key"] == F.col("text_key")), F.lit(0))["starts"]
+    none = F.lit(None).cast("array<int>")
+    placed = ordered.join(starts, "doc_id", "left").select("doc_id", "text", own.alias("starts")).union(
+        docs.where("doc_id is null or text is null").select("doc_id", "text", none))
+    return placed.mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
