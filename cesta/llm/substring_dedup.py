@@ -23,9 +23,9 @@ from cesta.session import materialize
 
 # Symbol lengths after each naming step, in words.  Near the end of a repeat a step can lose at
 # most one symbol of the length reached so far: RUN + RUN + PAIR words on either side.
-RUN, PAIR, HIGH = 2, 4, 8
+RUN, PAIR, HIGH = 2, 3, 5
 EDGE = RUN + RUN + PAIR
-CONTEXT = 12  # words that name an anchor
+CONTEXT = 10  # words that name an anchor
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -163,7 +163,7 @@ def _cut(window: int):
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word covered by a ``window``-word passage that also starts in an earlier document.
 
-    ``docs`` needs ``doc_id`` (orders the documents) and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` (long; orders the documents) and ``text``; other columns are ignored.
     Passages are judged on the input texts, so a passage is kept once: where its smallest
     ``doc_id`` has it.  Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``,
     ``kept_text`` (the remaining words joined by single spaces).
@@ -172,8 +172,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     place in the order: they lose nothing and remove nothing.  Rows with the same ``doc_id``
     do not remove each other's words.  An empty input gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.withColumn("text_key", F.xxhash64("text"))
+    # plain columns: a renamed copy of one would keep Spark from sharing the shuffle of the texts
+    docs = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     ordered = docs.where("doc_id is not null and text is not null")
     found = materialize(ordered.mapInArrow(_anchor_rows(window), "doc_id long, place int, name long"), "anchors")
     shared = found.groupBy("name").agg(F.expr("min(doc_id) < max(doc_id)").alias("several")).where("several").select("name")
