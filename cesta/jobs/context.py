@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cesta import schema
-from cesta.plans.load import load_model, stored_row_counts
+from cesta.plans.load import load_model
 from cesta.plans.model import PROFILE, PROFILE_COLUMNS, Model
 from cesta.session import checkpoint_dir
 from cesta.sources.store import ModelStore, input_fingerprint, read_parts
@@ -42,12 +42,8 @@ def inputs_fingerprint(spark: SparkSession, tables_dir: str) -> str:
 def load_and_count(spark: SparkSession, tables_dir: str, on_table_written=None):
     """Run the full load of ``tables_dir`` into the model store; returns (paths, row counts).
 
-    A version already published for the same inputs is the result of this load, so it is
-    returned as it is.
+    Every call builds, audits and writes the model; the new version replaces an earlier one.
     """
-    published = model_store(spark).published(inputs_fingerprint(spark, tables_dir))
-    if published is not None:
-        return published, stored_row_counts(spark, published)
     return load_model(
         spark,
         read_survey(spark, tables_dir),

@@ -62,7 +62,7 @@ def region_economic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def person_profile_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The person profile, which the full load writes partitioned by region for report reads."""
+    """The person profile, which the full load writes for the reports."""
     return stored_model(spark, tables_dir).profile()
 
 

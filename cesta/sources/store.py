@@ -104,24 +104,18 @@ class ModelStore:
         tables: Mapping[str, DataFrame],
         fingerprint: str,
         on_table_written: Callable[[str, str], None] | None = None,
-        partition_by: Mapping[str, list[str]] | None = None,
     ) -> dict[str, list[str]]:
-        """Write every table of the version (reusing finished ones), then publish its manifest.
-
-        ``partition_by`` names partition columns for tables written as folders per value.
-        """
+        """Write every table of the version, then publish its manifest."""
         folder = self.attempt_folder(fingerprint)
-        done = self.finished_tables(fingerprint)
+        # tables of a published version are written anew; only a stopped attempt is continued
+        done = self.finished_tables(fingerprint) if self.unfinished_attempt(fingerprint) else {}
         paths: dict[str, list[str]] = {}
         for name, df in tables.items():
             if name in done:
                 paths[name] = [done[name]]
                 continue
             path = f"{folder}/{name}__{uuid.uuid4().hex[:12]}"
-            writer = df.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(path)
+            df.write.mode("errorifexists").parquet(path)
             paths[name] = [path]
             if on_table_written is not None:
                 on_table_written(name, path)
@@ -144,17 +138,13 @@ class ModelStore:
         base: dict[str, list[str]],
         additions: Mapping[str, DataFrame],
         fingerprint: str,
-        partition_by: Mapping[str, list[str]] | None = None,
     ) -> dict[str, list[str]]:
         """Write new parts for some tables and publish base + parts as a new version."""
         folder = f"{self.root}/appends/{uuid.uuid4().hex}"
         paths = {name: list(parts) for name, parts in base.items()}
         for name, df in additions.items():
             path = f"{folder}/{name}"
-            writer = df.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(path)
+            df.write.mode("errorifexists").parquet(path)
             paths.setdefault(name, []).append(path)
         self._publish(fingerprint, paths)
         return paths
@@ -205,11 +195,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
 def read_parts(spark: SparkSession, parts: list[str]) -> DataFrame:
     """One table stored as several Parquet parts (a load plus appends), read as one frame.
 
-    Parts are read one by one and stacked by column name, since partitioned parts each have
-    their own root folder.
+    All parts of a table have the columns of the first, so only its footer is read for them.
     """
-    frames = [spark.read.parquet(p) for p in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.read.schema(spark.read.parquet(parts[0]).schema).parquet(*parts)

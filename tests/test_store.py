@@ -42,13 +42,15 @@ def test_append_adds_parts_and_keeps_earlier_versions(spark, tmp_out):
     assert store.current() == grown
 
 
-def test_partitioned_parts_read_together(spark, tmp_out):
+def test_parts_keep_their_types_and_a_rerun_writes_anew(spark, tmp_out):
     from pyspark.sql import functions as F
 
     store = ModelStore(spark, f"{tmp_out}/store3")
     first = spark.range(4).withColumn("k", F.col("id") % 2)
-    base = store.write({"p": first}, "v1", partition_by={"p": ["k"]})
-    grown = store.append(base, {"p": spark.range(4, 6).withColumn("k", F.lit(1))}, "v2",
-                         {"p": ["k"]})
-    rows = sorted((r.id, r.k) for r in read_parts(spark, grown["p"]).collect())
-    assert rows == [(0, 0), (1, 1), (2, 0), (3, 1), (4, 1), (5, 1)]
+    base = store.write({"p": first}, "v1")
+    grown = store.append(base, {"p": spark.range(4, 6).withColumn("k", F.lit(1).cast("long"))}, "v2")
+    read = read_parts(spark, grown["p"])
+    assert dict(read.dtypes) == {"id": "bigint", "k": "bigint"}
+    assert sorted(map(tuple, read.collect())) == [(0, 0), (1, 1), (2, 0), (3, 1), (4, 1), (5, 1)]
+    again = store.write({"p": first.limit(1)}, "v1")
+    assert again != base and store.current() == again and read_parts(spark, again["p"]).count() == 1
