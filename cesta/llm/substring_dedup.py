@@ -99,7 +99,7 @@ def _anchor_rows(window: int):
                 place, name = anchors(words, offsets, window)
                 row = np.searchsorted(offsets, place, side="right") - 1
                 table = pa.table({
-                    "doc_id": batch.column("doc_id").slice(at, len(texts)).take(pa.array(row)),
+                    "text_key": batch.column("text_key").slice(at, len(texts)).take(pa.array(row)),
                     "place": (place - offsets[row]).astype(np.int32),
                     "name": name.view(np.int64),
                 })
@@ -119,8 +119,7 @@ def _window_rows(window: int):
                 anchor = np.asarray(places.flatten()) + offsets[row]
                 low = np.maximum(anchor + CONTEXT - window, offsets[row])
                 high = np.minimum(anchor, offsets[row + 1] - window)
-                # texts with the same id share their places, so some may not fit this text
-                fits = low <= high
+                fits = low <= high  # a text shorter than a window has anchors but no window
                 low, high = low[fits], high[fits]
                 edge = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edge, low, 1)
@@ -142,10 +141,10 @@ def _cut(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, removed = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
+            for text, starts, copy in zip(*(batch.column(c) for c in ("text", "starts", "copy"))):
                 words = (text.as_py() or "").encode().split()
                 total.append(len(words))
-                left = words
+                left = [] if copy.as_py() and len(words) >= window else words
                 if starts.is_valid:
                     cover = np.zeros(len(words) + 1, np.int64)
                     at = np.asarray(starts.values)
@@ -175,21 +174,31 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     # plain columns: a renamed copy of one would keep Spark from sharing the shuffle of the texts
     docs = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     ordered = docs.where("doc_id is not null and text is not null")
-    found = materialize(ordered.mapInArrow(_anchor_rows(window), "doc_id long, place int, name long"), "anchors")
-    shared = found.groupBy("name").agg(F.expr("min(doc_id) < max(doc_id)").alias("several")).where("several").select("name")
-    places = found.join(shared, "name").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    none = F.lit(None).cast("array<int>")
+    # all of a copy's passages are in the document it copies, so only first copies are searched
+    texts = ordered.select("doc_id", "text_key", F.struct(
+        "text_key", F.crc32("text").alias("crc"), F.octet_length("text").alias("size")).alias("same"))
+    firsts = texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = (texts.join(firsts.where("first < last"), "same").where("first < doc_id")
+              .select("doc_id", "text_key", F.lit(True).alias("copy"), none.alias("starts")))
+    found = materialize(ordered.mapInArrow(_anchor_rows(window), "text_key long, place int, name long"), "anchors")
+    shared = found.groupBy("name").agg(F.expr("min(text_key) < max(text_key)").alias("several")).where("several")
+    places = (found.join(shared.select("name"), "name").groupBy("text_key").agg(F.collect_set("place").alias("places"))
+              .join(firsts.select("same.text_key", F.col("first").alias("doc_id")), "text_key")
+              .select("doc_id", F.col("text_key").alias("place_key"), "places"))
     # not written: within one plan, this join and the last one share a single shuffle of the texts
-    windows = (ordered.join(places, "doc_id").select("doc_id", "text_key", "text", "places")
+    windows = (ordered.join(places, "doc_id").where("text_key = place_key").select("doc_id", "text_key", "text", "places")
                .mapInArrow(_window_rows(window), "doc_id long, text_key long, start int, name long, check int"))
     first = (windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").select("name", "check", "first"))
     starts = (windows.join(first, ["name", "check"]).where("first < doc_id")
               .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
-              .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "starts")).alias("by_text")))
-    own = F.get(F.filter("by_text", lambda x: x["text_key"] == F.col("text_key")), F.lit(0))["starts"]
-    none = F.lit(None).cast("array<int>")
-    placed = ordered.join(starts, "doc_id", "left").select("doc_id", "text", own.alias("starts")).union(
-        docs.where("doc_id is null or text is null").select("doc_id", "text", none))
+              .select("doc_id", "text_key", F.lit(False).alias("copy"), "starts").union(copies.distinct())
+              .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "copy", "starts")).alias("by_text")))
+    own = F.get(F.filter("by_text", lambda x: x["text_key"] == F.col("text_key")), F.lit(0))
+    placed = ordered.join(starts, "doc_id", "left").select(
+        "doc_id", "text", own["starts"].alias("starts"), F.coalesce(own["copy"], F.lit(False)).alias("copy")).union(
+        docs.where("doc_id is null or text is null").select("doc_id", "text", none, F.lit(False)))
     return placed.mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
