@@ -185,19 +185,17 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = found.groupBy("name").agg(F.expr("min(text_key) < max(text_key)").alias("several")).where("several")
     places = (found.join(shared.select("name"), "name").groupBy("text_key").agg(F.collect_set("place").alias("places"))
               .join(firsts.select("same.text_key", F.col("first").alias("doc_id")), "text_key")
-              .select("doc_id", F.col("text_key").alias("place_key"), "places"))
+              .select("doc_id", "text_key", "places"))
     # not written: within one plan, this join and the last one share a single shuffle of the texts
-    windows = (ordered.join(places, "doc_id").where("text_key = place_key").select("doc_id", "text_key", "text", "places")
+    windows = (ordered.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places")
                .mapInArrow(_window_rows(window), "doc_id long, text_key long, start int, name long, check int"))
     first = (windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").select("name", "check", "first"))
     starts = (windows.join(first, ["name", "check"]).where("first < doc_id")
               .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
-              .select("doc_id", "text_key", F.lit(False).alias("copy"), "starts").union(copies.distinct())
-              .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "copy", "starts")).alias("by_text")))
-    own = F.get(F.filter("by_text", lambda x: x["text_key"] == F.col("text_key")), F.lit(0))
-    placed = ordered.join(starts, "doc_id", "left").select(
-        "doc_id", "text", own["starts"].alias("starts"), F.coalesce(own["copy"], F.lit(False)).alias("copy")).union(
+              .select("doc_id", "text_key", F.lit(False).alias("copy"), "starts").union(copies.distinct()))
+    placed = ordered.join(starts, ["doc_id", "text_key"], "left").select(
+        "doc_id", "text", "starts", F.coalesce("copy", F.lit(False)).alias("copy")).union(
         docs.where("doc_id is null or text is null").select("doc_id", "text", none, F.lit(False)))
     return placed.mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept_text string")
 
