@@ -25,7 +25,7 @@ from cesta.session import materialize
 # most one symbol of the length reached so far: RUN + RUN + PAIR words on either side.
 RUN, PAIR, HIGH = 2, 3, 5
 EDGE = RUN + RUN + PAIR
-CONTEXT = 10  # words that name an anchor
+CONTEXT = 8  # words that name an anchor
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -189,8 +189,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     # not written: within one plan, this join and the last one share a single shuffle of the texts
     windows = (ordered.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places")
                .mapInArrow(_window_rows(window), "doc_id long, text_key long, start int, name long, check int"))
-    first = (windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("name", "check", "first"))
+    first = windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"))
     starts = (windows.join(first, ["name", "check"]).where("first < doc_id")
               .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
               .select("doc_id", "text_key", F.lit(False).alias("copy"), "starts").union(copies.distinct()))
