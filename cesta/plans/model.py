@@ -60,7 +60,8 @@ def number_lines(survey: DataFrame, start: int = 0) -> DataFrame:
 
 
 def assign_households(
-    numbered: DataFrame, key: Sequence[str] = HOUSEHOLD_KEY, start: int = 0
+    numbered: DataFrame, key: Sequence[str] = HOUSEHOLD_KEY, start: int = 0,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``id_familia`` (households numbered by first line) and ``primeira`` to numbered lines.
 
@@ -70,7 +71,7 @@ def assign_households(
     household key is skewed.
     """
     firsts = numbered.groupBy(*key).agg(F.min("row_ord").alias("first_ord"))
-    households = sequence(firsts, ["first_ord"], "id_familia", start=start)
+    households = sequence(firsts, ["first_ord"], "id_familia", start=start, ranges=ranges)
     hh = households.select(*[F.col(c).alias(f"__hh_{c}") for c in key], "first_ord", "id_familia")
     cond = [numbered[c].eqNullSafe(hh[f"__hh_{c}"]) for c in key]
     return (
@@ -288,11 +289,13 @@ def key_survey(
     household_start: int = 0,
     order: Sequence[str] = FILE_ORDER,
     key: Sequence[str] = HOUSEHOLD_KEY,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Typed survey lines with id_pessoa, id_familia and primeira, written once for reuse.
 
     ``order`` is the file order of the lines and ``key`` the household key; appends number
-    each delivery on its own by putting the delivery in both.
+    each delivery on its own by putting the delivery in both.  ``ranges`` is the number of
+    partitions to number the lines in; by default that of shuffles.
     """
     typed = typed_lines(survey)
     extra = [c for c in order if c not in typed.columns]
@@ -302,10 +305,10 @@ def key_survey(
     # the per-line cleaning runs once, not once per pass.
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        numbered = sequence(typed, list(order), "row_ord")
+        numbered = sequence(typed, list(order), "row_ord", ranges=ranges)
     finally:
         typed.unpersist()
-    keyed = assign_households(numbered, key=key, start=household_start)
+    keyed = assign_households(numbered, key=key, start=household_start, ranges=ranges)
     return materialize(
         keyed.withColumn("id_pessoa", F.col("row_ord") + F.lit(person_start)), "keyed-survey"
     )

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+JOBS_AT_ONCE = 8
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder used for reliable checkpoints, setting it from configuration if needed.
@@ -47,3 +52,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def at_once(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
+    """Start independent Spark jobs together and return their results in order.
+
+    Small jobs then share the executors instead of waiting for one another.  All jobs are
+    finished or failed when this returns; the first failure is raised.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inherit(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -25,9 +25,12 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cesta.session import at_once
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -68,6 +71,10 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _write_part(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
 class ModelStore:
     """Versioned, all-or-nothing storage of a set of tables below one folder."""
 
@@ -105,20 +112,23 @@ class ModelStore:
         fingerprint: str,
         on_table_written: Callable[[str, str], None] | None = None,
     ) -> dict[str, list[str]]:
-        """Write every table of the version, then publish its manifest."""
+        """Write every table of the version, then publish its manifest.
+
+        Tables are written together, or one by one if ``on_table_written`` is to hear of each.
+        """
         folder = self.attempt_folder(fingerprint)
         # tables of a published version are written anew; only a stopped attempt is continued
         done = self.finished_tables(fingerprint) if self.unfinished_attempt(fingerprint) else {}
-        paths: dict[str, list[str]] = {}
-        for name, df in tables.items():
-            if name in done:
-                paths[name] = [done[name]]
-                continue
-            path = f"{folder}/{name}__{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = [path]
-            if on_table_written is not None:
-                on_table_written(name, path)
+        paths = {
+            name: [done.get(name) or f"{folder}/{name}__{uuid.uuid4().hex[:12]}"] for name in tables
+        }
+        missing = [name for name in tables if name not in done]
+        if on_table_written is None:
+            at_once(self.spark, [partial(_write_part, tables[name], paths[name][0]) for name in missing])
+        else:
+            for name in missing:
+                _write_part(tables[name], paths[name][0])
+                on_table_written(name, paths[name][0])
         self._publish(fingerprint, paths)
         return paths
 
@@ -142,10 +152,11 @@ class ModelStore:
         """Write new parts for some tables and publish base + parts as a new version."""
         folder = f"{self.root}/appends/{uuid.uuid4().hex}"
         paths = {name: list(parts) for name, parts in base.items()}
-        for name, df in additions.items():
-            path = f"{folder}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            paths.setdefault(name, []).append(path)
+        at_once(self.spark, [
+            partial(_write_part, df, f"{folder}/{name}") for name, df in additions.items()
+        ])
+        for name in additions:
+            paths.setdefault(name, []).append(f"{folder}/{name}")
         self._publish(fingerprint, paths)
         return paths
 
