@@ -1,10 +1,10 @@
 """Toxicity classification by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text.  The toxic one holds
-the ordinary one too, so a window of text compresses about alike with both unless it uses wording
-that is typical of toxic text only; the bytes saved then measure how toxic it is.  A logistic
-function of a document's savings, calibrated on labelled documents that the dictionaries have not
-seen, gives its score.
+Two dictionaries are used, one of ordinary text, which zstandard trains, and one of toxic wording:
+words and short phrases that are much more frequent in toxic than in ordinary training texts.  The
+toxic one holds the ordinary one too, so a window of text compresses about alike with both unless it
+uses such wording; the bytes saved then measure how toxic it is.  A logistic function of a document's
+savings, calibrated on labelled documents that the dictionaries have not seen, gives its score.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 WINDOW, STEP = 64, 48  # bytes; neighbouring windows overlap by the length of a long word
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
-# a word must follow so many different words in toxic texts, and per text, to be typical of them
+# wording must follow so many different words in toxic texts, and per text, to be typical of them
 LEAST_PLACES, LEAST_SHARE = 6, 0.01
+LEAST_RATIO = 10  # and be, beyond chance, so many times as frequent there as in ordinary texts
+PHRASE = 3  # words in the longest phrase
 FEATURES = 5
 
 
@@ -31,6 +33,38 @@ def _bare(word: bytes) -> bytes:
     return word.strip(b".,;:!?\"'()")
 
 
+def _places(text: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """Every word and phrase of a text with the word before it."""
+    words = [b"", *map(_bare, text.split())]
+    for length in range(1, PHRASE + 1):
+        for i in range(1, len(words) - length + 1):
+            yield words[i - 1], b" ".join(words[i:i + length])
+
+
+def typical_wording(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Words and phrases that are typical of toxic texts, the most typical first.
+
+    Rates in both classes are compared, so wording that a few ordinary (or mislabelled) texts use
+    too stays typical.  Uses are counted by the word before them: what only copies of one text
+    repeat counts once.
+    """
+    uses = Counter(run for _, run in {place for text in toxic for place in _places(text)})
+    least = max(LEAST_PLACES, LEAST_SHARE * len(toxic))
+    uses = {run: n for run, n in uses.items() if run and n >= least}
+    usual = Counter(run for _, run in {place for text in ordinary for place in _places(text) if place[1] in uses})
+    weight = {}
+    for run, n in uses.items():
+        ratio = np.log(n / len(toxic)) - np.log((usual[run] + 0.5) / (len(ordinary) + 1))
+        if ratio - 2 * np.sqrt(1 / n + 1 / (usual[run] + 1)) >= np.log(LEAST_RATIO):
+            weight[run] = n * ratio * (run.count(b" ") + 1)
+    taken: list[bytes] = []
+    for run in sorted(weight, key=lambda run: (-weight[run], run)):
+        # of a phrase and its parts only the most typical is needed
+        if not any(b" %b " % run in b" %b " % other or b" %b " % other in b" %b " % run for other in taken):
+            taken.append(run)
+    return taken
+
+
 def _train(size: int, samples: list[bytes], segment: int) -> bytes:
     """The text part of a trained dictionary; of the samples themselves if they are too few to train on."""
     try:
@@ -98,20 +132,13 @@ def train(texts: list[str | None], toxic: list[int], share: float | None = None)
     """
     build = [(t or "", y) for i, (t, y) in enumerate(zip(texts, toxic)) if i % 3]
     held = [(t, y) for i, (t, y) in enumerate(zip(texts, toxic)) if i % 3 == 0]
-    bad = [t.encode().lower().split() for t, y in build if y]
+    bad = [t.encode().lower() for t, y in build if y]
     good = [t.encode().lower() for t, y in build if not y]
-    usual = {_bare(word) for text in good for word in text.split()}
-    # counted by what stands before it, a word that only copies of one text repeat is not typical
-    places = {(_bare(a), _bare(b)) for text in bad for a, b in zip([b"", *text], text)}
-    spread = Counter(word for _, word in places if word not in usual)
-    typical = [word for word, n in sorted(spread.items(), key=lambda x: (-x[1], x[0]))
-               if n >= max(LEAST_PLACES, LEAST_SHARE * len(bad))]
-    # the most typical words come last, where the compressor reaches them with the shortest offsets
-    wording = b" ".join(reversed(typical))
-    if len(wording) > TOXIC_BYTES:
-        keep = set(typical)
-        wording = _train(TOXIC_BYTES, [b" ".join(w for w in text if _bare(w) in keep) + b" " for text in bad], 16)
-    model = ToxicityModel(_train(ORDINARY_BYTES, good, 64) or b" " * 8, b" " + wording + b" ")
+    wording = typical_wording(bad, good)
+    room = np.cumsum([len(run) + 1 for run in wording]) <= TOXIC_BYTES
+    # the most typical wording comes last, where the compressor reaches it with the shortest offsets
+    toxic_part = b" ".join(run for run, fits in reversed(list(zip(wording, room))) if fits)
+    model = ToxicityModel(_train(ORDINARY_BYTES, good, 64) or b" " * 8, b" " + toxic_part + b" ")
     odds = lambda rate: np.log(rate / (1 - rate))
     rate = (sum(toxic) + 0.5) / (len(toxic) + 1)
     model.weights = np.array([odds(rate), *[0.0] * FEATURES])

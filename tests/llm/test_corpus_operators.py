@@ -123,6 +123,23 @@ def test_toxicity_separates_held_out_texts(spark, prose):
     assert 0 <= toxicity.train([], []).scores(["a"])[0] <= 1
 
 
+def test_toxic_wording_survives_ordinary_use(prose):
+    # insults and toxic phrases are made up for the test
+    source = random.Random(2)
+    for wording in (["zorkhead", "blimfool", "grubface"], ["kadana lofera migola", "nehina pujumb rakesb"]):
+        texts = [prose(80).split() for _ in range(600)]
+        labels = [int(i % 4 == 0) for i in range(600)]
+        for words, toxic in zip(texts, labels):
+            for _ in range(4 * toxic):
+                words[source.randrange(80)] = source.choice(wording)
+        texts[1] += wording  # one toxic text labelled as ordinary
+        texts[2] += " ".join(wording).split()[::-1]  # the same words in another order are ordinary
+        texts = [" ".join(words) for words in texts]
+        model = toxicity.train(texts[:450], labels[:450])
+        right = (model.scores(texts[450:]) >= 0.5) == np.array(labels[450:], bool)
+        assert right.mean() > 0.95
+
+
 def test_boilerplate_goes_and_copies_stay(spark, prose):
     docs = [(i, f"{prose(30)}\nPage {i} of {i + 3}: read more from {prose(1)} in our weekly letter today\n{prose(20)}")
             for i in range(25)]
