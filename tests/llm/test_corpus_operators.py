@@ -153,6 +153,18 @@ def test_boilerplate_goes_and_copies_stay(spark, prose):
     assert line_templates.drop_boilerplate(frame(spark, [])).count() == 0
 
 
+def test_copies_do_not_shield_boilerplate(spark, prose):
+    footer, row = "Subscribe to our letter", "| 12.5 | 7.1 |"
+    docs = [(i, f"{prose(30)}\nPosted by {prose(1)} in {prose(1)}\n{row}\n3.14\n{footer}") for i in range(15)]
+    copied = prose(60).split()
+    docs += [(100 + i, " ".join(copied[:-1] + [prose(1)]) + f"\n{' '.join(copied[:7])}\n{footer}") for i in range(40)]
+    for r in line_templates.drop_boilerplate(frame(spark, docs)).collect():
+        lines = r.text.split("\n")
+        assert footer not in lines and "Posted by" not in r.text
+        assert r.n_dropped == (2 if r.doc_id < 100 else 1)
+        assert lines[1:] == ([row, "3.14"] if r.doc_id < 100 else [" ".join(copied[:7])])
+
+
 def test_mix_reaches_its_targets(spark):
     cells = {("a", "x"): 500.0, ("a", "y"): 300.0, ("b", "x"): 200.0, ("b", "y"): 400.0}
     chance = mixing.fit(cells, [{"a": 0.5}, {"x": 0.4}], keep=0.6)
