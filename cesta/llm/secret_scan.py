@@ -2,8 +2,8 @@
 
 Assigned passwords and tokens, access keys and long hexadecimal strings are reported wherever they
 stand.  Account names, opaque strings and service addresses are weak signs: plain text is full of
-them.  One is reported only if the other two parts of a credential (identifier, secret, endpoint)
-lie within a scope around it, which a join on intervals of text positions finds.
+them.  An identifier is reported only with a secret in a scope around it, a secret only with an
+identifier, and an address only with both; a join on intervals of text positions finds them.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ KINDS = (
     Kind("opaque", "secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}", weak=True),
     Kind("endpoint", "endpoint", r"(?:https?|jdbc:[a-z]+|s3|redis|mongodb)://[A-Za-z0-9._:/@-]+", weak=True),
 )
-PARTS = ("identifier", "secret", "endpoint")
+PAIR = ("identifier", "secret")  # what must be near a weak span, itself included
 
 
 def _matches(kind: Kind):
@@ -57,8 +57,8 @@ def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, scope: int = 40
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one row per input
     row: ``doc_id`` and ``spans``, an array of (``start``, ``order``, ``end``, ``kind``, ``weak``)
     sorted by start and then by the order of ``kinds``.  Positions count code points from 0, ends
-    are exclusive.  Matches of a kind do not overlap.  A weak span is listed only if both other
-    parts of a credential start within ``scope`` code points of its start.
+    are exclusive.  Matches of a kind do not overlap.  A weak span is listed only if an
+    identifier and a secret, of which it may be one, start within ``scope`` code points of its start.
 
     Null and blank texts have no spans; equal rows give equal results; an empty input stays empty.
     """
@@ -84,13 +84,13 @@ def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, scope: int = 40
     # the outermost spans of a part decide for a zone, so a zone adds one row however full it is
     zones = found.groupBy("row", "zone").agg(*[
         f(F.when(F.col("part") == part, F.col("start"))).alias(f"{name}_{part}")
-        for part in PARTS for name, f in (("low", F.min), ("high", F.max))])
+        for part in PAIR for name, f in (("low", F.min), ("high", F.max))])
     near = (found.where("weak").withColumn("at", F.col("zone")).withColumn(
         "zone", F.explode(F.array(F.col("at") - 1, F.col("at"), F.col("at") + 1))).join(zones, ["row", "zone"]))
     close = lambda part: F.coalesce(F.max(
         (F.col(f"high_{part}") >= F.col("start") - scope) & (F.col(f"low_{part}") <= F.col("start") + scope)), F.lit(False))
     linked = near.groupBy("row", "order", "start", "end", "kind", "part", "weak").agg(
-        *[close(part).alias(part) for part in PARTS]).where(" and ".join(PARTS))
+        *[close(part).alias(part) for part in PAIR]).where(" and ".join(PAIR))
     fields = ["start", "order", "end", "kind", "weak"]
     spans = found.where("not weak").select("row", *fields).union(linked.select("row", *fields))
     spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("spans"))

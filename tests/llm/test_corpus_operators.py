@@ -208,6 +208,14 @@ def test_weak_signs_need_their_counterparts(spark):
     assert found[2] == [] and found[3] == [("assign", 10, 29)] and found[4] == [("access", 0, 20)] and found[90] == []
 
 
+def test_key_and_secret_need_no_address(spark):
+    # credentials are made up for the test
+    key, secret = "AKIA" + "Q7" * 8, "Zx9w" * 10
+    docs = [(1, f"{key} aws_secret_access_key = {secret}"), (2, f"user: someone {secret}"), (3, f"{key} https://a.example.com")]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.find_spans(frame(spark, docs)).collect()}
+    assert found == {1: ["access", "opaque"], 2: ["account", "opaque"], 3: ["access"]}
+
+
 def test_urls_by_rule_then_reputation(spark):
     pages = [(i, f"http://a{i % 5}.bad.net/{i}") for i in range(60)] + [(100 + i, f"https://B{i % 5}.Good.net/x?q#f") for i in range(60)]
     pages += [(200, "http://www.example.org/en/12"), (201, "x://Example.org/fr"), (202, None), (203, "no scheme"), (204, "a://com/de/?b")]
