@@ -177,6 +177,20 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix_to_targets(docs.limit(0)).count() == 0
 
 
+def test_scarce_sources_lower_the_total():
+    sources = [f"src{i}" for i in range(20)]
+    cells = {(s, lang): tokens for s in sources for lang, tokens in (("en", 30.0), ("de", 20.0))}
+    targets = {"source": mixing.TARGETS["source"], "lang": {"en": 0.6, "de": 0.4}}
+    chance = mixing.fit(cells, list(targets.values()), keep=0.8)
+    kept = {c: cells[c] * p for c, p in chance.items()}
+    share = {s: sum(v for c, v in kept.items() if c[0] == s) / sum(kept.values()) for s in sources}
+    assert share["src0"] == pytest.approx(0.3 / 0.984, abs=2e-3)
+    assert max(share[s] for s in sources[1:]) - min(share[s] for s in sources[1:]) < 1e-3
+    assert sum(kept.values()) == pytest.approx(50 / share["src0"], rel=0.02)
+    assert not mixing.unmet(cells, chance, targets)
+    assert list(mixing.unmet({("a",): 5.0}, {("a",): 1.0}, {"source": {"a": 0.5, "b": 0.5}})) == [("source", "b")]
+
+
 def test_quality_counts_and_verdict(spark, prose):
     good = [(i, prose(40)) for i in range(60)]
     junk = [(100 + i, " ".join(w + "%%#" for w in prose(40).split())) for i in range(60)]
