@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 
 from cesta.session import materialize
 
+# Public suffixes of two labels, below which sites are registered; all others count as one label.
+LONG_SUFFIXES = tuple(f"{second}.{country}" for country, seconds in {
+    "uk": "co org ac gov net ltd plc me nhs sch", "au": "com net org edu gov id asn", "br": "com net org gov edu",
+    "nz": "co net org ac govt", "za": "co org net ac gov", "jp": "co ne or ac go", "kr": "co or ne ac go",
+    "in": "co net org ac gov", "il": "co org ac gov", "id": "co or ac go", "th": "co or ac go", "cn": "com net org edu gov",
+    "tw": "com org edu gov", "hk": "com org edu gov", "sg": "com org edu gov", "my": "com org edu gov",
+    "tr": "com org edu gov", "mx": "com org edu gob", "ar": "com org edu gob", "co": "com org edu gov",
+    "ua": "com org edu gov", "pl": "com org edu gov",
+}.items() for second in seconds.split())
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,15 +70,16 @@ def _prior_weight(level: DataFrame) -> float:
     return min(max(noise / between - 1, 1.0), 1000.0) if between else 1000.0
 
 
-def host_reputation(hosts: DataFrame, suffix_labels: int = 1, confidence: float = 1.645) -> DataFrame:
+def host_reputation(hosts: DataFrame, confidence: float = 1.645) -> DataFrame:
     """Posterior of the good share per host.
 
     ``hosts`` has ``host``, ``good`` and ``n`` (labelled pages).  Returns ``host``, ``expected``
     and ``upper``, the bound that the share stays below with the given confidence (in standard
-    deviations).  ``suffix_labels`` is the number of labels in a public suffix.
+    deviations).  A host's registered domain is the label before its public suffix, and that.
     """
-    labels = F.split("host", r"\.")
-    ending = lambda k: F.array_join(F.slice(labels, F.greatest(F.size(labels) - (k - 1), F.lit(1)), F.lit(k)), ".")
+    labels = F.split(F.regexp_replace("host", r":\d*$", ""), r"\.")
+    ending = lambda k: F.array_join(F.slice(labels, F.greatest(F.size(labels) - k + 1, F.lit(1)), k), ".")
+    suffix_labels = F.when(ending(F.lit(2)).isin(*LONG_SUFFIXES), 2).otherwise(1)
     hosts = materialize(hosts.select("host", ending(suffix_labels + 1).alias("domain"),
                                      ending(suffix_labels).alias("suffix"), "good", "n"), "hosts")
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))

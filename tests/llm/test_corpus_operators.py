@@ -230,6 +230,15 @@ def test_key_and_secret_need_no_address(spark):
     assert found == {1: ["access", "opaque"], 2: ["account", "opaque"], 3: ["access"]}
 
 
+def test_sites_below_long_suffixes_are_apart(spark):
+    pages = [(100 * site + i, f"http://w{i % 6}.site{site}.co.uk/{i}") for site in range(8) for i in range(60)]
+    labels = [(p, int(p >= 100)) for p, _ in pages if p % 100 % 6]
+    got = {r.page_id: r.verdict for r in url_reputation.judge_urls(
+        spark.createDataFrame(pages, "page_id long, url string"),
+        spark.createDataFrame(labels, "page_id long, good int"), rules=()).collect()}
+    assert got[0] == "block" and got[100] == "allow"  # hosts w0 have no labels
+
+
 def test_urls_by_rule_then_reputation(spark):
     pages = [(i, f"http://a{i % 5}.bad.net/{i}") for i in range(60)] + [(100 + i, f"https://B{i % 5}.Good.net/x?q#f") for i in range(60)]
     pages += [(200, "http://www.example.org/en/12"), (201, "x://Example.org/fr"), (202, None), (203, "no scheme"), (204, "a://com/de/?b")]
