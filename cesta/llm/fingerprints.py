@@ -18,25 +18,35 @@ EXACT = 4  # lanes of paragraph hashes
 FIELDS, WIDTH, SEEDS = 3, 20, 2  # counters in a lane, bits of a counter, hashes of a phrase
 MASK = (1 << FIELDS * WIDTH) - 1
 ONES = sum(1 << WIDTH * i for i in range(FIELDS))
-PHRASE = r"\n| (?=[a-dA-D])"  # phrases start where a word starts with one of these letters
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]{{1,16}}"  # scripts without spaces are read in pairs of characters
+SHARE, EVERY = 4, 8  # one word in SHARE starts a phrase, by its hash; so do the first EVERY and each EVERYth
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (total + x).bitwiseAND(F.lit(MASK)))
 
 
+def _phrases(paragraph: Column) -> Column:
+    """Hashes of phrases of two words; which words start one depends on the paragraph alone."""
+    hashes = F.transform(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    return let(hashes, lambda h: F.filter(F.transform(h, lambda x, i: F.when(
+        (i < EVERY) | (i % EVERY == 0) | (F.pmod(x, F.lit(SHARE)) == 0), F.xxhash64(x, F.get(h, i + 1)))),
+        lambda x: x.isNotNull()))
+
+
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text as an array of longs; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     exact = let(F.split(text, "\n"), lambda p: F.array(*[
         _total(F.transform(p, lambda x: F.xxhash64(x, F.lit(seed)).bitwiseAND(F.lit(MASK)))) for seed in range(EXACT)]))
-    phrases = F.array_remove(F.split(text, PHRASE), "")
-    counted = [let(F.transform(phrases, lambda x: F.xxhash64(x, F.lit(EXACT + seed))), lambda h: F.transform(
+    phrases = F.flatten(F.transform(F.split(text, "\n"), _phrases))
+    counted = let(phrases, lambda found: F.concat(*[let(F.transform(found, lambda x: F.xxhash64(x, F.lit(EXACT + seed))), lambda h: F.transform(
         F.sequence(F.lit(0), F.lit(WIDTH - 1)), lambda bit: F.aggregate(
             h, F.lit(0).cast("long"), lambda total, x: (total + F.call_function(
                 "shiftrightunsigned", x, bit).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(MASK)))))
-        for seed in range(SEEDS)]
-    return F.concat(exact, *counted, F.array(F.size(phrases).cast("long")))
+        for seed in range(SEEDS)], F.array(F.size(found).cast("long"))))
+    return F.concat(exact, counted)
 
 
 def combine(left: Column, right: Column) -> Column:

@@ -222,6 +222,21 @@ def test_weak_signs_need_their_counterparts(spark):
     assert found[2] == [] and found[3] == [("assign", 10, 29)] and found[4] == [("access", 0, 20)] and found[90] == []
 
 
+def test_edited_texts_stay_alike_in_any_script(spark):
+    source = random.Random(4)
+    letters = {"greek": (945, 969), "han": (0x4E00, 0x5E00), "latin": (101, 122)}
+    rows = []
+    for low, high in letters.values():
+        word = lambda: "".join(chr(source.randint(low, high)) for _ in range(6))
+        gap = "" if low == 0x4E00 else " "
+        words = [word() for _ in range(80)]
+        rows.append((gap.join(words), gap.join(words[:60] + [word() for _ in range(20)]), gap.join(word() for _ in range(80))))
+    a, b, c = (fingerprints.fingerprint(F.col(x)) for x in "abc")
+    for near, far in spark.createDataFrame(rows, "a string, b string, c string").select(
+            fingerprints.likeness(a, b), fingerprints.likeness(a, c)).collect():
+        assert near > 0.35 and far < 0.3
+
+
 def test_key_and_secret_need_no_address(spark):
     # credentials are made up for the test
     key, secret = "AKIA" + "Q7" * 8, "Zx9w" * 10
