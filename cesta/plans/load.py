@@ -16,7 +16,8 @@ from cesta import schema
 from cesta.functions.cells import is_missing
 from cesta.functions.numbers import locale_decimal, whole_years
 from cesta.operators import integrity
-from cesta.plans.model import PROFILE, Model, build_model
+from cesta.plans.model import PROFILE, SURVEY_TEXT, Model, build_model
+from cesta.sources.delimited import read_economic_file, read_ordered_files
 from cesta.sources.store import ModelStore, read_parts
 
 SURVEY_TEXT_COLUMNS = integrity.TEXT_BOUNDS["survey_answers"]
@@ -137,6 +138,18 @@ def load_model(
     return paths, stored_row_counts(spark, paths)
 
 
+def load_model_from_files(
+    spark: SparkSession, survey_path: str, economy_path: str, store_root: str, fingerprint: str
+) -> tuple[dict[str, list[str]], DataFrame]:
+    """``load_model`` from the delivered files, which hold nothing but the answers and the accounts.
+
+    The survey may come as several files, taken in name order, with their columns in any order.
+    A line's place in the files stands for the delivery and line numbers that they lack.
+    """
+    survey = read_ordered_files(spark, survey_path, SURVEY_TEXT).withColumnRenamed("arquivo_ordem", "entrega_id")
+    return load_model(spark, survey, read_economic_file(spark, economy_path), store_root, fingerprint)
+
+
 def stored_row_counts(spark: SparkSession, paths: dict[str, list[str]]) -> DataFrame:
     """(table, row_count) of the eleven model tables of a stored version."""
     return row_counts({name: read_parts(spark, paths[name]) for name in schema.TABLES})

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cesta import schema
-from cesta.functions.answers import FOOD_SECURITY_FLAGS, answer_truth
+from cesta.functions.answers import DIET_ANSWERS, FOOD_SECURITY_FLAGS, SCHOOL_ANSWERS, answer_truth
 from cesta.functions.cells import present
 from cesta.functions.codes import sex_code
 from cesta.functions.numbers import locale_decimal, whole_years
@@ -31,6 +31,10 @@ from cesta.session import materialize
 # Columns whose raw text, compared exactly, identifies a household.
 HOUSEHOLD_KEY = ("nome_regiao", "situacao", "renda_familiar", "tipo_morada")
 
+# The answers of a survey line, as typed.
+SURVEY_TEXT = (*HOUSEHOLD_KEY, "sexo", "idade", *DIET_ANSWERS, *SCHOOL_ANSWERS, "local_mais_frequente",
+               *FOOD_SECURITY_FLAGS)
+
 # Value columns of the accounts file and their stored names and types.
 ECONOMIC_VALUES = (
     ("valor_pib", "pib_total", 15),
@@ -218,6 +222,28 @@ def person_profile(model: "Model") -> DataFrame:
     )
 
 
+def people_and_surroundings(model: "Model") -> DataFrame:
+    """One row per person with answers of their own, of their household, and their region's economy.
+
+    People of regions without an economic row have nulls there.
+    """
+    households = model["familia"].select("id_familia", "id_regiao", "renda_familiar").join(
+        model["seguranca_alimentar"].select("id_familia", "morador_insuficiente"), "id_familia")
+    economy = model["pib"].select("id_indicador", "id_regiao", "pib_total").join(
+        model["valor_adicionado_bruto"].select("id_indicador", "participacao_agro"), "id_indicador")
+    return (
+        model["pessoa"]
+        .join(model["alimentacao"].select("id_pessoa", "consome_frutas_frequentemente"), "id_pessoa")
+        .join(model["escolaridade"].select("id_pessoa", "matriculado"), "id_pessoa")
+        .join(model["acesso_saude"], "id_pessoa")
+        .join(households, "id_familia")
+        .join(economy.drop("id_indicador"), "id_regiao", "left")
+        .select("id_pessoa", "id_familia", "id_regiao", "sexo", "idade", "renda_familiar",
+                "consome_frutas_frequentemente", "matriculado", "local_mais_frequente",
+                "morador_insuficiente", "pib_total", "participacao_agro")
+    )
+
+
 def profile_from_keyed(keyed: DataFrame, regiao: DataFrame, strict: bool = True) -> DataFrame:
     """The person profile straight from the keyed lines: each line already carries the
     person's answers and household key, so only the household's first-line answers are
