@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cesta import schema
@@ -24,40 +24,35 @@ SURVEY_TEXT_COLUMNS = integrity.TEXT_BOUNDS["survey_answers"]
 
 # Bookkeeping table of the deliveries a stored model holds.
 LOADED = "entregas_carregadas"
+# Bookkeeping table of the lines for which deliveries were turned away, with the reasons.
+REJECTED = "linhas_recusadas"
 # Bookkeeping table tracing each person to the delivery and line it came from.
 ORIGIN = "pessoa_origem"
 
 
-def unloadable_lines(survey: DataFrame, text_limit: int = schema.TEXT_LIMIT) -> DataFrame:
-    """Survey lines that would make the load fail, one row per line and reason.
+def line_faults(survey: DataFrame, text_limit: int = schema.TEXT_LIMIT) -> Column:
+    """Why a survey line cannot be loaded, as an array of (reason, raw); empty for a sound line.
 
     Reasons: 'idade' (missing, not a number, or negative once truncated), 'renda_familiar'
     (present but not a number or too large for decimal(10,2)), 'length' (a stored text column
-    longer than ``text_limit`` characters).  Columns: entrega_id, linha, reason, raw.
+    longer than ``text_limit`` characters).
     """
     age = F.col("idade_anos") if "idade_anos" in survey.columns else whole_years("idade")
+    fault = lambda reason, column: F.struct(F.lit(reason).alias("reason"), F.col(column).alias("raw"))
+    income = locale_decimal("renda_familiar", 10, 2, strict=False)
     checks = [
-        F.when(
-            age.isNull() | (age < 0),
-            F.struct(F.lit("idade").alias("reason"), F.col("idade").alias("raw")),
-        ),
-        F.when(
-            ~is_missing("renda_familiar")
-            & locale_decimal("renda_familiar", 10, 2, strict=False).isNull(),
-            F.struct(F.lit("renda_familiar").alias("reason"), F.col("renda_familiar").alias("raw")),
-        ),
+        F.when(age.isNull() | (age < 0), fault("idade", "idade")),
+        F.when(~is_missing("renda_familiar") & income.isNull(), fault("renda_familiar", "renda_familiar")),
+        *[F.when(~is_missing(c) & (F.length(c) > text_limit), fault("length", c)) for c in SURVEY_TEXT_COLUMNS],
     ]
-    for c in SURVEY_TEXT_COLUMNS:
-        checks.append(
-            F.when(
-                ~is_missing(c) & (F.length(c) > text_limit),
-                F.struct(F.lit("length").alias("reason"), F.col(c).alias("raw")),
-            )
-        )
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def unloadable_lines(survey: DataFrame, text_limit: int = schema.TEXT_LIMIT) -> DataFrame:
+    """Survey lines that would make the load fail, one row per line and reason: entrega_id, linha,
+    reason, raw."""
     return survey.select(
-        "entrega_id",
-        "linha",
-        F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("q"),
+        "entrega_id", "linha", F.explode(line_faults(survey, text_limit)).alias("q")
     ).select("entrega_id", "linha", "q.reason", "q.raw")
 
 

@@ -88,6 +88,9 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "pib": ("id_regiao", "id_indicador"),
 }
 
+# Columns numbered from 1 on, by the table that holds each number once.
+NUMBERED = {"regiao": "id_regiao", "familia": "id_familia", "pessoa": "id_pessoa", "indicador_economico": "id_indicador"}
+
 # (child table, column, parent table, parent column)
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("familia", "id_regiao", "regiao", "id_regiao"),

@@ -10,10 +10,11 @@ table into a new folder, and a newer manifest supersedes an older one.
 Layout below the store folder::
 
     attempts/<fingerprint>/<table>__<write id>/   Parquet files of one table
-    manifests/<publish time>-<fingerprint>.json  {"tables": {table: [folder, ...]}, ...}
+    manifests/<publish time>-<fingerprint>.json  {"tables": {table: [folder, ...]}, "largest": {column: id}, ...}
 
 A table is the union of its folders, so an append adds folders and publishes a new manifest
-that lists them after the earlier ones; nothing already written is touched.
+that lists them after the earlier ones; nothing already written is touched.  The manifest also has
+the largest id given out so far in every numbered column, so an append need not look for it.
 
 File-system calls go through Hadoop's FileSystem API, so the store works on HDFS and object
 stores as well as on local disk.
@@ -27,8 +28,10 @@ import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from cesta.schema import NUMBERED
 from cesta.session import at_once
 
 
@@ -71,8 +74,18 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_part(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+def _write_part(df: DataFrame, path: str, numbered: str | None) -> dict[str, int]:
+    """Write one part of a table; returns the largest id in its ``numbered`` column, seen on the way."""
+    if numbered not in df.columns:
+        df.write.mode("errorifexists").parquet(path)
+        return {}
+    seen = Observation()
+    df.observe(seen, F.max(numbered).alias("largest")).write.mode("errorifexists").parquet(path)
+    return {numbered: seen.get["largest"] or 0}
+
+
+def _largest(found: list[dict[str, int]]) -> dict[str, int]:
+    return {column: max(f.get(column, 0) for f in found) for column in {c for f in found for c in f}}
 
 
 class ModelStore:
@@ -122,22 +135,28 @@ class ModelStore:
         paths = {
             name: [done.get(name) or f"{folder}/{name}__{uuid.uuid4().hex[:12]}"] for name in tables
         }
-        missing = [name for name in tables if name not in done]
+        jobs = {name: partial(_write_part, tables[name], paths[name][0], NUMBERED.get(name))
+                for name in tables if name not in done}
+        largest = [self._scan_largest(name, paths[name]) for name in done if name in NUMBERED]
         if on_table_written is None:
-            at_once(self.spark, [partial(_write_part, tables[name], paths[name][0]) for name in missing])
+            largest += at_once(self.spark, jobs.values())
         else:
-            for name in missing:
-                _write_part(tables[name], paths[name][0])
+            for name, job in jobs.items():
+                largest.append(job())
                 on_table_written(name, paths[name][0])
-        self._publish(fingerprint, paths)
+        self._publish(fingerprint, paths, _largest(largest))
         return paths
 
-    def _publish(self, fingerprint: str, paths: dict[str, list[str]]) -> None:
+    def _scan_largest(self, name: str, parts: list[str]) -> dict[str, int]:
+        column = NUMBERED[name]
+        return {column: read_parts(self.spark, parts).agg(F.max(column)).first()[0] or 0}
+
+    def _publish(self, fingerprint: str, paths: dict[str, list[str]], largest: dict[str, int]) -> None:
         """Write a manifest whose name sorts after every earlier one."""
         earlier = [m for m in list_names(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
         last = int(earlier[-1].split("-", 1)[0]) if earlier else 0
         stamp = max(int(time.time() * 1000), last + 1)
-        manifest = {"fingerprint": fingerprint, "published_ms": stamp, "tables": paths}
+        manifest = {"fingerprint": fingerprint, "published_ms": stamp, "tables": paths, "largest": largest}
         _write_text(
             self.spark, f"{self.root}/manifests/{stamp:015d}-{fingerprint}.json",
             json.dumps(manifest),
@@ -152,32 +171,37 @@ class ModelStore:
         """Write new parts for some tables and publish base + parts as a new version."""
         folder = f"{self.root}/appends/{uuid.uuid4().hex}"
         paths = {name: list(parts) for name, parts in base.items()}
-        at_once(self.spark, [
-            partial(_write_part, df, f"{folder}/{name}") for name, df in additions.items()
+        added = at_once(self.spark, [
+            partial(_write_part, df, f"{folder}/{name}", NUMBERED.get(name)) for name, df in additions.items()
         ])
         for name in additions:
             paths.setdefault(name, []).append(f"{folder}/{name}")
-        self._publish(fingerprint, paths)
+        self._publish(fingerprint, paths, _largest([self.largest_ids(base), *added]))
         return paths
 
+    def _manifests(self) -> list[str]:
+        """Manifest files, the latest first."""
+        return [m for m in reversed(list_names(self.spark, f"{self.root}/manifests")) if m.endswith(".json")]
+
+    def _manifest(self, name: str) -> dict:
+        return json.loads(_read_text(self.spark, f"{self.root}/manifests/{name}"))
+
+    def largest_ids(self, version: dict[str, list[str]]) -> dict[str, int]:
+        """The largest id given out in each numbered column up to a published version."""
+        for manifest in map(self._manifest, self._manifests()):
+            if manifest["tables"] == version and "largest" in manifest:
+                return manifest["largest"]
+        return _largest([self._scan_largest(name, version[name]) for name in NUMBERED if name in version])
+
     def published(self, fingerprint: str) -> dict[str, list[str]] | None:
         """Folders of the latest published version with this fingerprint, if any."""
-        names = [
-            m for m in list_names(self.spark, f"{self.root}/manifests")
-            if m.endswith(f"-{fingerprint}.json")
-        ]
-        if not names:
-            return None
-        return json.loads(_read_text(self.spark, f"{self.root}/manifests/{names[-1]}"))["tables"]
+        names = [m for m in self._manifests() if m.endswith(f"-{fingerprint}.json")]
+        return self._manifest(names[0])["tables"] if names else None
 
     def current(self) -> dict[str, list[str]] | None:
         """Folders of the latest published version, or None when nothing was published."""
-        manifests = [m for m in list_names(self.spark, f"{self.root}/manifests") if m.endswith(".json")]
-        if not manifests:
-            return None
-        return json.loads(_read_text(self.spark, f"{self.root}/manifests/{manifests[-1]}"))[
-            "tables"
-        ]
+        manifests = self._manifests()
+        return self._manifest(manifests[0])["tables"] if manifests else None
 
     def read(self) -> dict[str, DataFrame]:
         paths = self.current()
