@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cesta import schema
-from cesta.jobs.context import load_and_count, stored_model, write_and_read
+from cesta.jobs.context import inputs_fingerprint, load_and_count, model_store, stored_model, write_and_read
 from cesta.plans import model as m
 from cesta.session import materialize
+from cesta.plans.redelivery import people_with_lines, replace_deliveries
 from cesta.plans.reports import economy_profile
-from cesta.sources.tables import read_economy, read_survey
+from cesta.sources.store import read_parts
+from cesta.sources.tables import read_deliveries, read_economy, read_survey
 
 
 def load_survey_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +79,15 @@ def household_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     survey = read_survey(spark, tables_dir).select("entrega_id", "linha", *m.HOUSEHOLD_KEY)
     keyed = m.assign_households(m.number_lines(m.household_key_columns(survey)))
     return keyed.select("entrega_id", "linha", "id_familia", "primeira")
+
+
+def replace_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take corrected people out of the loaded model, so that each file counts once; the people left.
+
+    The version with every delivery stays published under its own name.
+    """
+    stored_model(spark, tables_dir)
+    store, loaded = model_store(spark), inputs_fingerprint(spark, tables_dir)
+    paths = replace_deliveries(spark, store, store.published(loaded), read_survey(spark, tables_dir),
+                               read_deliveries(spark, tables_dir), f"{loaded}-latest")
+    return people_with_lines({name: read_parts(spark, parts) for name, parts in paths.items()})

@@ -179,6 +179,42 @@ class ModelStore:
         self._publish(fingerprint, paths, _largest([self.largest_ids(base), *added]))
         return paths
 
+    def rewrite(
+        self,
+        base: dict[str, list[str]],
+        changed: Mapping[str, Mapping[str, DataFrame | None]],
+        fingerprint: str,
+        then: Mapping[str, Callable[[dict[str, list[str]]], Mapping[str, DataFrame | None]]] | None = None,
+    ) -> dict[str, list[str]]:
+        """Publish ``base`` with some parts replaced by new ones, or left out if they are None.
+
+        ``changed`` has the new content by table and by the folder of the part.  ``then`` names tables
+        whose new content is worked out from what was written for the others.  The old parts stay for
+        readers of earlier versions.
+        """
+        folder = f"{self.root}/appends/{uuid.uuid4().hex}"
+        paths = {name: list(parts) for name, parts in base.items()}
+
+        def replace(changed: Mapping[str, Mapping[str, DataFrame | None]]) -> None:
+            jobs = []
+            for name, parts in changed.items():
+                kept = []
+                for place, old in enumerate(paths[name]):
+                    new = parts.get(old, old)
+                    if isinstance(new, DataFrame):
+                        jobs.append(partial(_write_part, new, f"{folder}/{name}-{place}", None))
+                        new = f"{folder}/{name}-{place}"
+                    if new is not None:
+                        kept.append(new)
+                paths[name] = kept
+            at_once(self.spark, jobs)
+
+        replace(changed)
+        for name, content in (then or {}).items():
+            replace({name: content(paths)})
+        self._publish(fingerprint, paths, self.largest_ids(base))
+        return paths
+
     def _manifests(self) -> list[str]:
         """Manifest files, the latest first."""
         return [m for m in reversed(list_names(self.spark, f"{self.root}/manifests")) if m.endswith(".json")]
