@@ -16,6 +16,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cesta.operators.numbering import sequence
+from cesta.session import materialize
 
 CLASSES = 128  # size classes of the linear program per sequence length
 SMALL = 3  # pieces of up to a third of a sequence are left to best fit
-MOST_WORDS = 500_000  # words that a task remembers the tokens of
+MOST_WORDS = 1_500_000  # words that a Python worker remembers the tokens of, from task to task
 
 
 class WordTokenizer:
@@ -42,6 +44,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words known before; those still in use move on to ``known``
         plain = [chr(c) for c in (*range(32, 127), *range(161, 256)) if c != 173]
         of = lambda kind: "".join(re.escape(c) for c in plain if unicodedata.category(c)[0] == kind)
         self.plain = re.compile(r"[\t\n\r" + "".join(map(re.escape, plain)) + "]*")
@@ -50,11 +53,13 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         split = [self.words.findall(t.lower()) if self.plain.fullmatch(t) and "<|" not in t else None for t in texts]
-        new = list(set().union(*[s for s in split if s]).difference(self.known))
+        used = set().union(*[s for s in split if s])
+        new = used.difference(self.known)
+        if len(self.known) + len(new) > MOST_WORDS // 2:
+            self.known, self.older, new = {}, self.known, used
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        new = [word for word in new if word not in self.known]
         if new:
-            if len(self.known) + len(new) > MOST_WORDS:
-                self.known = {}
-                new = list(set().union(*[s for s in split if s]))
             found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             ends = np.cumsum(np.bincount(np.array(found.word_ids), minlength=len(new))) * 4
@@ -68,11 +73,17 @@ class WordTokenizer:
         return [np.array(next(whole).ids, "<u4").tobytes() if s is None else b"".join(map(ids_of, s)) for s in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker: later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise documents, close each with ``end_id`` and cut those longer than ``capacity``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -216,8 +227,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1)
     A null or empty text is a document of its end token alone.  Repeated rows are packed one by one.
     An empty input gives an empty result.
     """
-    ranked = sequence(token_pieces(docs, tokenizer, capacity, end_id),
-                      ["length", "ids_crc32", "doc_id", "piece"], "place")
+    # written first, for numbering reads its input twice
+    pieces = materialize(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces")
+    ranked = sequence(pieces, ["length", "ids_crc32", "doc_id", "piece"], "place")
     # at most one count per length
     histogram = dict(ranked.groupBy("length").count().collect())
     before = np.zeros(capacity + 2, np.int64)
