@@ -9,17 +9,19 @@ savings, calibrated on labelled documents that the dictionaries have not seen, g
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cesta.session import materialize
+
+TRAINING_BYTES = 8 << 20  # most bytes of ordinary text that the dictionary is trained on
 WINDOW, STEP = 64, 48  # bytes; neighbouring windows overlap by the length of a long word
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
 # wording must follow so many different words in toxic texts, and per text, to be typical of them
@@ -41,21 +43,42 @@ def _places(text: bytes) -> Iterator[tuple[bytes, bytes]]:
             yield words[i - 1], b" ".join(words[i:i + length])
 
 
-def typical_wording(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+def _uses(texts: DataFrame, wanted: frozenset[bytes] | None = None) -> DataFrame:
+    """Words and phrases (``run``) of lower-cased texts and their ``uses``, all or the wanted ones.
+
+    Uses are counted by the word before them: what only copies of one text repeat counts once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                found = {place for place in _places((text or "").encode().lower()) if wanted is None or place[1] in wanted}
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)] or
+                                                 [pa.array([], pa.binary())] * 2, ["before", "run"])
+
+    places = texts.select("text").mapInArrow(run, "before binary, run binary").where("length(run) > 0")
+    return places.distinct().groupBy("run").agg(F.count("*").alias("uses"))
+
+
+def typical_wording(texts: DataFrame) -> list[bytes]:
     """Words and phrases that are typical of toxic texts, the most typical first.
 
-    Rates in both classes are compared, so wording that a few ordinary (or mislabelled) texts use
-    too stays typical.  Uses are counted by the word before them: what only copies of one text
-    repeat counts once.
+    ``texts`` has ``text`` and ``toxic``.  Rates in both classes are compared, so wording that a few
+    ordinary (or mislabelled) texts use too stays typical.  Only wording that is frequent in toxic texts
+    leaves the executors.
     """
-    uses = Counter(run for _, run in {place for text in toxic for place in _places(text)})
-    least = max(LEAST_PLACES, LEAST_SHARE * len(toxic))
-    uses = {run: n for run, n in uses.items() if run and n >= least}
-    usual = Counter(run for _, run in {place for text in ordinary for place in _places(text) if place[1] in uses})
+    size = dict(texts.groupBy("toxic").count().collect())
+    toxic, ordinary = size.get(1, 0), size.get(0, 0)
+    least = max(LEAST_PLACES, LEAST_SHARE * toxic)
+    uses = {bytes(run): n for run, n in _uses(texts.where("toxic = 1")).where(F.col("uses") >= least).collect()}
+    if not uses:
+        return []
+    usual = {bytes(run): n for run, n in _uses(texts.where("toxic = 0"), frozenset(uses)).collect()}
     weight = {}
     for run, n in uses.items():
-        ratio = np.log(n / len(toxic)) - np.log((usual[run] + 0.5) / (len(ordinary) + 1))
-        if ratio - 2 * np.sqrt(1 / n + 1 / (usual[run] + 1)) >= np.log(LEAST_RATIO):
+        common = usual.get(run, 0)
+        ratio = np.log(n / toxic) - np.log((common + 0.5) / (ordinary + 1))
+        if ratio - 2 * np.sqrt(1 / n + 1 / (common + 1)) >= np.log(LEAST_RATIO):
             weight[run] = n * ratio * (run.count(b" ") + 1)
     taken: list[bytes] = []
     for run in sorted(weight, key=lambda run: (-weight[run], run)):
@@ -124,26 +147,35 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(texts: list[str | None], toxic: list[int], share: float | None = None) -> ToxicityModel:
-    """Train on labelled texts: two thirds of them make the dictionaries, the rest calibrate.
-
-    ``share`` is the share of toxic texts to expect, if it differs from that among ``texts``.
-    Without texts of both labels every document gets the share of toxic labels as its score.
-    """
-    build = [(t or "", y) for i, (t, y) in enumerate(zip(texts, toxic)) if i % 3]
-    held = [(t, y) for i, (t, y) in enumerate(zip(texts, toxic)) if i % 3 == 0]
-    bad = [t.encode().lower() for t, y in build if y]
-    good = [t.encode().lower() for t, y in build if not y]
-    wording = typical_wording(bad, good)
+def _train_model(texts: DataFrame, share: float | None) -> ToxicityModel:
+    """Two thirds of the texts (``text``, ``toxic``, ``third``) make the dictionaries, the rest calibrate."""
+    build, held = texts.where("third > 0"), texts.where("third = 0")
+    wording = typical_wording(build)
     room = np.cumsum([len(run) + 1 for run in wording]) <= TOXIC_BYTES
     # the most typical wording comes last, where the compressor reaches it with the shortest offsets
     toxic_part = b" ".join(run for run, fits in reversed(list(zip(wording, room))) if fits)
-    model = ToxicityModel(_train(ORDINARY_BYTES, good, 64) or b" " * 8, b" " + toxic_part + b" ")
+    # whole texts in order of their hash, as many as fit
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy("place", "text"))
+    good = build.where("toxic = 0 and text <> ''").withColumn("bytes", so_far).where(F.col("bytes") <= TRAINING_BYTES)
+    ordinary = _train(ORDINARY_BYTES, [r["text"].encode().lower() for r in good.orderBy("bytes").select("text").collect()], 64)
+    model = ToxicityModel(ordinary or b" " * 8, b" " + toxic_part + b" ")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                features = model.measure(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("toxic"), pa.array(list(features), pa.list_(pa.float64()))], ["toxic", "features"])
+
+    measured = held.select("toxic", "text").mapInArrow(measure, "toxic int, features array<double>").collect()
     odds = lambda rate: np.log(rate / (1 - rate))
-    rate = (sum(toxic) + 0.5) / (len(toxic) + 1)
+    known = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rate = (known[1] + 0.5) / (known[0] + 1)
     model.weights = np.array([odds(rate), *[0.0] * FEATURES])
-    if len({y for _, y in held}) == 2:
-        model.weights = _calibrate(model.measure([t for t, _ in held]), np.array([y for _, y in held], float))
+    if len({r["toxic"] for r in measured}) == 2:
+        measured.sort(key=tuple)
+        model.weights = _calibrate(np.array([r["features"] for r in measured]), np.array([r["toxic"] for r in measured], float))
     if share is not None and 0 < share < 1:
         model.weights[0] += odds(share) - odds(rate)
     return model
@@ -152,17 +184,21 @@ def train(texts: list[str | None], toxic: list[int], share: float | None = None)
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 4000) -> ToxicityModel:
     """Train on up to ``most_texts`` labelled documents of each label, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with nulls are left out.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with nulls are left out.  Without texts of both
+    labels every document gets the share of toxic labels as its score.  Wording is counted and texts are
+    measured in tasks; of the texts themselves at most 8 MB come to the driver.
     """
-    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
+    known = labels.where("doc_id is not null and toxic is not null").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = known.where("toxic = 1").orderBy(*order).limit(most_texts).union(
         known.where("toxic = 0").orderBy(*order).limit(most_texts))
+    place = F.xxhash64("doc_id", F.lit("place"))
     # bounded by most_texts, so the ids are sent to the documents and not the reverse
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
-    rows.sort(key=lambda r: (hash(r["doc_id"]), r["text"] or "", r["toxic"]))
-    share = known.agg(F.avg("toxic")).first()[0]
-    return train([r["text"] for r in rows], [int(r["toxic"]) for r in rows], share)
+    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
+        F.coalesce("text", F.lit("")).alias("text"), "toxic", place.alias("place"), F.pmod(place, F.lit(3)).alias("third")),
+        "labelled-texts")
+    return _train_model(texts, known.agg(F.avg("toxic")).first()[0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

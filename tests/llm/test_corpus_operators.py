@@ -103,6 +103,11 @@ def test_packing_is_gapless_and_near_the_bound(spark, prose):
     assert {d: sum(r.length for r in rows if r.doc_id == d) for d in whole} == {d: len(i) for d, i in whole.items()}
 
 
+def fit(spark, texts, labels):
+    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    return toxicity.fit_toxicity(frame(spark, list(enumerate(texts))), marks)
+
+
 def test_toxicity_separates_held_out_texts(spark, prose):
     # insults are made up for the test
     rude = ["zorkhead", "blimfool", "grubface", "snotlump"]
@@ -115,15 +120,15 @@ def test_toxicity_separates_held_out_texts(spark, prose):
                 words[source.randrange(80)] = source.choice(rude)
         texts.append(" ".join(words))
         labels.append(int(i % 4 == 0))
-    model = toxicity.train(texts[:400], labels[:400])
+    model = fit(spark, texts[:400], labels[:400])
     right = (model.scores(texts[400:]) >= 0.5) == np.array(labels[400:], bool)
     assert right.mean() > 0.95
     scored = toxicity.score_toxicity(frame(spark, ODD).withColumn("toxicity", F.lit("x")), model).collect()
     assert len(scored) == len(ODD) and all(0 <= r.toxicity < 0.5 for r in scored)
-    assert 0 <= toxicity.train([], []).scores(["a"])[0] <= 1
+    assert 0 <= fit(spark, [], []).scores(["a"])[0] <= 1
 
 
-def test_toxic_wording_survives_ordinary_use(prose):
+def test_toxic_wording_survives_ordinary_use(spark, prose):
     # insults and toxic phrases are made up for the test
     source = random.Random(2)
     for wording in (["zorkhead", "blimfool", "grubface"], ["kadana lofera migola", "nehina pujumb rakesb"]):
@@ -135,7 +140,7 @@ def test_toxic_wording_survives_ordinary_use(prose):
         texts[1] += wording  # one toxic text labelled as ordinary
         texts[2] += " ".join(wording).split()[::-1]  # the same words in another order are ordinary
         texts = [" ".join(words) for words in texts]
-        model = toxicity.train(texts[:450], labels[:450])
+        model = fit(spark, texts[:450], labels[:450])
         right = (model.scores(texts[450:]) >= 0.5) == np.array(labels[450:], bool)
         assert right.mean() > 0.95
 
