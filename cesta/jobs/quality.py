@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cesta.jobs.context import write_and_read
+from cesta.jobs.context import stored_model, write_and_read
 from cesta.plans import load as L
+from cesta.plans import mending
 from cesta.plans import quality as q
 from cesta.sources.tables import read_deliveries, read_economy, read_survey
 
@@ -74,3 +75,15 @@ def audit_type_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
             "economic_accounts": read_economy(spark, tables_dir),
         }
     )
+
+
+def data_fault_effect_on_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far repeats, replaced files and spellings move each region's welfare measures."""
+    return mending.fault_effect(stored_model(spark, tables_dir), read_survey(spark, tables_dir),
+                                read_deliveries(spark, tables_dir), read_economy(spark, tables_dir))
+
+
+def publish_anonymous_microdata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the person records that can be released: every profile is shared by at least five."""
+    people = mending.anonymous_people(read_survey(spark, tables_dir), read_deliveries(spark, tables_dir))
+    return write_and_read(people, spark, "microdata")

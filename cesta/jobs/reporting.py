@@ -117,3 +117,11 @@ def reports_region_prefix_filter(
 def food_insecurity_levels_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Households per region by number of yes answers to the twelve food-security questions."""
     return r.food_insecurity_levels_by_region(stored_model(spark, tables_dir))
+
+
+def food_insecurity_severity_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.food_insecurity_severity_by_region(stored_model(spark, tables_dir))
+
+
+def regional_measure_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.regional_measure_intervals(stored_model(spark, tables_dir))

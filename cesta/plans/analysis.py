@@ -41,7 +41,7 @@ def child_hunger_training_rows(model: Model) -> DataFrame:
                 "participacao_servicos")
     )
     fam = model["familia"].filter(F.col("renda_familiar").isNotNull()).select(
-        "id_familia", "renda_familiar", "situacao"
+        "id_familia", "renda_familiar", "situacao", "tipo_moradia"
     )
     return hh.join(fam, "id_familia").join(shares, "id_regiao").select(
         (F.col("inseguranca_infantil_flag") > 0).cast("double").alias("label"),
@@ -51,6 +51,7 @@ def child_hunger_training_rows(model: Model) -> DataFrame:
             F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
             for c in ("participacao_agro", "participacao_industria", "participacao_servicos")
         ],
+        F.lower(strip_space("tipo_moradia")).alias("moradia"),
     )
 
 
@@ -80,15 +81,18 @@ def child_hunger_logistic(model: Model, reg: float = 0.01) -> DataFrame:
     try:
         n = rows.count()
         spark = rows.sparkSession
+        # a survey knows a handful of dwelling types; every type is a term
+        dwellings = sorted(r.moradia for r in rows.select("moradia").distinct().collect() if r.moradia is not None)
+        indicators = {f"d{i}": F.coalesce(F.col("moradia") == d, F.lit(False)).cast("double") for i, d in enumerate(dwellings)}
+        names = [*HUNGER_FEATURES, *[f"moradia={d}" for d in dwellings]]
+        columns = [*HUNGER_FEATURES, *indicators]
         if n == 0:
             return spark.range(0).select(
                 F.lit("").alias("termo"), F.lit(0.0).alias("peso"), F.lit(0).cast("long")
                 .alias("linhas")
             )
-        scaled = standardize(rows, HUNGER_FEATURES)
-        data = VectorAssembler(inputCols=list(HUNGER_FEATURES), outputCol="features").transform(
-            scaled
-        )
+        scaled = standardize(rows.withColumns(indicators), columns)
+        data = VectorAssembler(inputCols=columns, outputCol="features").transform(scaled)
         fit = LogisticRegression(
             featuresCol="features",
             labelCol="label",
@@ -100,7 +104,7 @@ def child_hunger_logistic(model: Model, reg: float = 0.01) -> DataFrame:
             tol=1e-12,
         ).fit(data)
         terms = [("intercepto", float(fit.intercept))] + [
-            (name, float(w)) for name, w in zip(HUNGER_FEATURES, fit.coefficients.toArray())
+            (name, float(w)) for name, w in zip(names, fit.coefficients.toArray())
         ]
     finally:
         rows.unpersist()

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cesta.functions.answers import FOOD_SECURITY_FLAGS
 from cesta.functions.codes import PRIVATE_CARE_KEYWORDS, contains_any
 from cesta.functions.measures import percentage, rescale_round
 from cesta.operators.numbering import ntile
@@ -340,48 +341,81 @@ def private_care_by_income_quartile(
     )
 
 
+MEASURES = ("proporcao_criancas_com_fome", "pct_dificuldade_acesso", "pct_particular",
+            "pct_matriculadas")
+
+
+def measured_people() -> dict[str, tuple[Column, Column]]:
+    """For each welfare measure, which rows of the person profile it counts, and which of those as yes.
+
+    The second is null where the answer is missing; of a hungry household both answers are known.
+    """
+    child, minor = F.col("idade").between(0, 14), F.col("idade") < 18
+    hungry = F.col("menor_18_sentiu_fome").cast("int") + F.col("menor_18_sem_comer").cast("int") > 0
+    return dict(zip(MEASURES, (
+        (child, F.coalesce(hungry, F.lit(False))),
+        (F.lit(True), F.col("morador_insuficiente")),
+        (F.lit(True), contains_any("local_mais_frequente")),
+        (minor, F.col("frequenta_escola_creche")),
+    )))
+
+
 def regional_welfare_summary(model: Model) -> DataFrame:
-    """One row per economic region: its economy beside the four welfare measures."""
+    """One row per economic region: its economy beside the four welfare measures.
+
+    All measures come from one pass over the person profile.
+    """
     profile = economy_profile(model).select(
         "id_regiao", "nome_regiao", "participacao_agro", "participacao_industria",
         "participacao_servicos", "pib_total",
     )
-    hunger = child_hunger_by_region(model).select(
-        "id_regiao",
-        percentage("criancas_com_fome", "total_criancas", None)
-        .cast("double")
-        .alias("proporcao_criancas_com_fome"),
-    )
-    access = people_food_access_by_region(model).select(
-        "id_regiao",
-        percentage("pessoas_dif_acesso", "total_pessoas", 2)
-        .cast("decimal(5,2)")
-        .alias("pct_dificuldade_acesso"),
-    )
-    care = private_care_by_region(model).select(
-        "id_regiao",
-        percentage("qtde_particular", "total_pessoas", 2)
-        .cast("decimal(5,2)")
-        .alias("pct_particular"),
-    )
-    school = enrollment_by_region(model).select(
-        "id_regiao",
-        percentage("criancas_matriculadas", "total_criancas", 2)
-        .cast("decimal(5,2)")
-        .alias("pct_matriculadas"),
-    )
-    return (
-        profile.join(hunger, "id_regiao", "left")
-        .join(access, "id_regiao", "left")
-        .join(care, "id_regiao", "left")
-        .join(school, "id_regiao", "left")
+    sums = []
+    for name, (counted, yes) in measured_people().items():
+        sums.append(F.sum(counted.cast("long")).alias(f"{name}_total"))
+        sums.append(F.sum(F.when(counted, yes.cast("long"))).alias(f"{name}_sim"))
+    measured = model.profile().groupBy("id_regiao").agg(*sums)
+    exact, *rounded = MEASURES
+    return profile.join(measured, "id_regiao", "left").select(
+        *profile.columns,
+        percentage(f"{exact}_sim", f"{exact}_total", None).cast("double").alias(exact),
+        *[percentage(f"{m}_sim", f"{m}_total", 2).cast("decimal(5,2)").alias(m) for m in rounded],
     )
 
 
+def regional_measure_intervals(model: Model) -> DataFrame:
+    """95% intervals of each region's welfare measures, with households as the sampled units.
+
+    A measure is the ratio R of sum y to sum x over households, x being the people of a household that
+    it counts and y those of them with a yes.  Its standard error, in percent, is
+    100 * sqrt(n / (n - 1) * sum (y - R x)^2) / sum x over the n households with x > 0.  The squares are
+    taken apart into sums of whole numbers, so one pass is enough and nothing cancels out.
+    Regions without an economic row are left out.
+    """
+    counts = []
+    for counted, yes in measured_people().values():
+        counts += [F.sum(counted.cast("long")), F.sum((counted & F.coalesce(yes, F.lit(False))).cast("long"))]
+    households = model.profile().groupBy("id_regiao", "id_familia").agg(
+        *[c.alias(f"c{i}") for i, c in enumerate(counts)])
+    cells = households.select("id_regiao", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("medida"), F.col(f"c{2 * i}").alias("x"), F.col(f"c{2 * i + 1}").alias("y"))
+        for i, m in enumerate(MEASURES)])).alias("c")).select("id_regiao", "c.*").filter("x > 0")
+    whole = lambda c: F.sum(c).cast("decimal(38,0)")
+    x, y = F.col("x"), F.col("y")
+    sums = cells.groupBy("id_regiao", "medida").agg(
+        F.count(F.lit(1)).alias("familias"), whole(x).alias("sx"), whole(y).alias("sy"),
+        whole(x * x).alias("sxx"), whole(x * y).alias("sxy"), whole(y * y).alias("syy"))
+    # sum (y - R x)^2 * (sum x)^2
+    spread = F.expr("sx * sx * syy - 2 * sx * sy * sxy + sy * sy * sxx").cast("double")
+    n, total = F.col("familias").cast("double"), F.col("sx").cast("double")
+    error = F.when(F.col("familias") > 1, 100 * F.sqrt(n / (n - 1) * spread) / (total * total))
+    estimate = 100 * F.col("sy").cast("double") / total
+    return sums.join(model["indicador_economico"], "id_regiao", "left_semi").select(
+        "id_regiao", "medida", "familias", estimate.alias("estimativa"), error.alias("erro_padrao"),
+        (estimate - 1.96 * error).alias("inferior"), (estimate + 1.96 * error).alias("superior"))
+
+
 SECTORS = (("agro", "participacao_agro"), ("industria", "participacao_industria"),
            ("servicos", "participacao_servicos"))
-MEASURES = ("proporcao_criancas_com_fome", "pct_dificuldade_acesso", "pct_particular",
-            "pct_matriculadas")
 
 
 def sector_outcome_correlation(summary: DataFrame) -> DataFrame:
@@ -471,8 +505,6 @@ def age_sex_structure(model: Model, band: int = 5) -> DataFrame:
 
 def food_insecurity_flags_by_region(model: Model) -> DataFrame:
     """Per region and food-security question: households answering yes, no, or nothing."""
-    from cesta.functions.answers import FOOD_SECURITY_FLAGS
-
     hh = model["seguranca_alimentar"].join(
         model["familia"].select("id_familia", "id_regiao"), "id_familia"
     )
@@ -496,8 +528,6 @@ def food_insecurity_levels_by_region(model: Model) -> DataFrame:
     """Per region, households by how many of the twelve food-security questions they answered
     yes (0 to 12); answers left blank count as not yes, and a household with no answer at all
     has a null level."""
-    from cesta.functions.answers import FOOD_SECURITY_FLAGS
-
     flags = [F.col(c) for c in FOOD_SECURITY_FLAGS]
     yes = sum(F.coalesce(c.cast("int"), F.lit(0)) for c in flags)
     answered = F.greatest(*[c.isNotNull().cast("int") for c in flags]) == 1
@@ -509,3 +539,37 @@ def food_insecurity_levels_by_region(model: Model) -> DataFrame:
         .groupBy("id_regiao", "respostas_sim")
         .agg(F.count(F.lit(1)).alias("familias"))
     )
+
+
+# Score from which a household is mildly, moderately and severely food-insecure.
+CUTS_WITH_MINORS, CUTS_WITHOUT_MINORS = (1, 6, 10), (1, 4, 6)
+
+
+def food_insecurity_severity_by_region(
+    model: Model, with_minors: Sequence[int] = CUTS_WITH_MINORS, without_minors: Sequence[int] = CUTS_WITHOUT_MINORS
+) -> DataFrame:
+    """Households per region by how severely they lack food.
+
+    The score counts a household's yes answers to all twelve questions if someone in it is under 18, and
+    to the eight about residents and adults otherwise.  Households without any answer to these have no
+    class.  Every region with households has a row.
+    """
+    minors = model["pessoa"].groupBy("id_familia").agg(F.max(F.col("idade") < 18).alias("minors"))
+    adult = [c for c in FOOD_SECURITY_FLAGS if c.startswith(("morador_", "adulto_"))]
+
+    def classify(flags: Sequence[str], cuts: Sequence[int]) -> Column:
+        score = sum(F.coalesce(F.col(c).cast("int"), F.lit(0)) for c in flags)
+        level = sum((score >= cut).cast("int") for cut in cuts)
+        return F.when(F.coalesce(*flags).isNotNull(), level)
+
+    levels = (
+        model["seguranca_alimentar"].join(model["familia"].select("id_familia", "id_regiao"), "id_familia")
+        .join(minors, "id_familia", "left")
+        .select("id_regiao", F.when(F.col("minors"), classify(FOOD_SECURITY_FLAGS, with_minors))
+                .otherwise(classify(adult, without_minors)).alias("level"))
+    )
+    names = ("seguras", "leves", "moderadas", "graves")
+    counted = levels.groupBy("id_regiao").agg(
+        *[F.count_if(F.col("level") == i).alias(name) for i, name in enumerate(names)],
+        F.count_if(F.col("level").isNull()).alias("sem_classe"))
+    return counted.join(model["regiao"], "id_regiao").select("id_regiao", "nome_regiao", *names, "sem_classe")

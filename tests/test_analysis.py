@@ -23,7 +23,10 @@ def tables(data_dir):
 def test_logistic_weights_match_newton(spark, tables):
     model = stored_model(spark, tables)
     rows = a.child_hunger_training_rows(model).toPandas()
-    x = rows[list(a.HUNGER_FEATURES)].to_numpy(float)
+    dwellings = sorted(rows["moradia"].dropna().unique())
+    assert len(dwellings) > 1
+    terms = [*a.HUNGER_FEATURES, *[f"moradia={d}" for d in dwellings]]
+    x = np.column_stack([rows[list(a.HUNGER_FEATURES)].to_numpy(float), *[(rows["moradia"] == d) * 1.0 for d in dwellings]])
     sd = x.std(axis=0)
     x = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
     y = rows["label"].to_numpy(float)
@@ -37,7 +40,8 @@ def test_logistic_weights_match_newton(spark, tables):
         hess = (xb.T * (p * (1 - p))) @ xb / n + penalty
         w -= np.linalg.solve(hess, grad)
     got = {r.termo: r.peso for r in analysis.child_hunger_logistic_model(spark, tables).collect()}
-    want = dict(zip(["intercepto", *a.HUNGER_FEATURES], w))
+    want = dict(zip(["intercepto", *terms], w))
+    assert got.keys() == want.keys()
     for term, value in want.items():
         assert got[term] == pytest.approx(value, abs=1e-4), term
 
