@@ -2,8 +2,8 @@
 
 Parquet tables enforce no primary key, foreign key or check constraint, so the constraints of
 the model are audits: each returns the rows that break a rule, and a load refuses to write
-when any audit returns a row.  Child keys are reduced to distinct values with counts before
-they meet their parent, so the anti-joins work on key sets, not on rows.
+when any audit returns a row.  All tables that hold an id are stacked and counted by it
+together, so each id is shuffled once, whatever the number of tables and rules it is in.
 """
 
 from __future__ import annotations
@@ -25,44 +25,56 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def primary_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Key values that repeat or have a null part: table, key_value ('a|b', nulls 'NULL'), occurrences."""
+def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Breaches of primary and foreign keys of one column: rule, table, column, value, rows.
+
+    ``rule`` is 'primary' for a value that repeats or is null, and 'foreign' for a reference
+    without a parent row; null references are allowed.
+    """
+    frames = []
+    for column in schema.NUMBERED.values():
+        holders = [t for t in schema.TABLES if column in dict(schema.COLUMNS[t])]
+        stacked = _union_all([
+            tables[t].select(F.lit(t).alias("holder"), F.col(column).cast("long").alias("value")) for t in holders])
+        counts = stacked.groupBy("value").agg(*[F.count_if(F.col("holder") == t).alias(t) for t in holders])
+        breach = lambda rule, t, condition: F.when(condition, F.struct(
+            F.lit(rule).alias("rule"), F.lit(t).alias("table"), F.lit(column).alias("column"), F.col(t).alias("rows")))
+        missing = F.col("value").isNull()
+        checks = [breach("primary", t, (F.col(t) > 1) | (missing & (F.col(t) > 0)))
+                  for t, key in schema.PRIMARY_KEYS.items() if key == (column,)]
+        checks += [breach("foreign", child, ~missing & (F.col(child) > 0) & (F.col(parent) == 0))
+                   for child, c, parent, _ in schema.FOREIGN_KEYS if c == column]
+        found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+        frames.append(counts.select("value", F.explode(found).alias("b")).select(
+            "b.rule", "b.table", "b.column", "value", "b.rows"))
+    return _union_all(frames)
+
+
+def composite_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Primary keys of several columns that repeat or have a null part: table, key_value, occurrences."""
     frames = []
     for table, key in schema.PRIMARY_KEYS.items():
-        df = tables[table]
-        counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
-        any_null = F.lit(False)
-        for k in key:
-            any_null = any_null | F.col(k).isNull()
-        text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in key])
-        frames.append(
-            counted.filter((F.col("occurrences") > 1) | any_null).select(
-                F.lit(table).alias("table"), text.alias("key_value"), "occurrences"
-            )
-        )
+        if len(key) > 1:
+            counted = tables[table].groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
+            parts = [F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in key]
+            any_null = F.greatest(*[F.col(k).isNull() for k in key])
+            frames.append(counted.filter((F.col("occurrences") > 1) | any_null).select(
+                F.lit(table).alias("table"), F.concat_ws("|", *parts).alias("key_value"), "occurrences"))
     return _union_all(frames)
 
 
+def primary_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Key values that repeat or have a null part: table, key_value ('a|b', nulls 'NULL'), occurrences."""
+    single = key_violations(tables).filter("rule = 'primary'").select(
+        "table", F.coalesce(F.col("value").cast("string"), F.lit("NULL")).alias("key_value"),
+        F.col("rows").alias("occurrences"))
+    return single.unionByName(composite_key_violations(tables))
+
+
 def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null references with no parent row: child_table, column, value, rows."""
-    frames = []
-    for child, column, parent, parent_col in schema.FOREIGN_KEYS:
-        refs = (
-            tables[child]
-            .filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parents = tables[parent].select(F.col(parent_col).alias("value"))
-        frames.append(
-            refs.join(parents, "value", "left_anti").select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("column"),
-                F.col("value").cast("long").alias("value"),
-                "rows",
-            )
-        )
-    return _union_all(frames)
+    return key_violations(tables).filter("rule = 'foreign'").select(
+        F.col("table").alias("child_table"), "column", "value", "rows")
 
 
 def not_null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -65,8 +65,8 @@ def audit_model(model: Model, survey: DataFrame, economy: DataFrame) -> dict[str
     if model.keyed is not None:
         survey = model.keyed
     return {
-        "primary_keys": integrity.primary_key_violations(model.tables),
-        "foreign_keys": integrity.foreign_key_violations(model.tables),
+        "keys": integrity.key_violations(model.tables),
+        "composite_keys": integrity.composite_key_violations(model.tables),
         "not_null": integrity.not_null_counts(model.tables).filter(F.col("nulls") > 0),
         "domains": integrity.domain_violations(model["pessoa"]),
         "type_bounds": integrity.type_bound_violations(

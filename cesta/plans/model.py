@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -327,13 +326,9 @@ def key_survey(
     extra = [c for c in order if c not in typed.columns]
     if extra:
         typed = typed.join(survey.select("entrega_id", *extra).distinct(), "entrega_id")
-    # Range partitioning first samples its input, then shuffles it: keep the typed lines so
+    # Range partitioning first samples its input, then shuffles it: write the typed lines so
     # the per-line cleaning runs once, not once per pass.
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        numbered = sequence(typed, list(order), "row_ord", ranges=ranges)
-    finally:
-        typed.unpersist()
+    numbered = sequence(materialize(typed, "typed-lines"), list(order), "row_ord", ranges=ranges)
     keyed = assign_households(numbered, key=key, start=household_start, ranges=ranges)
     return materialize(
         keyed.withColumn("id_pessoa", F.col("row_ord") + F.lit(person_start)), "keyed-survey"
