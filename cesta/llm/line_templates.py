@@ -11,6 +11,7 @@ document, so copies neither make a line boilerplate nor keep it from being so.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import combinations
@@ -92,8 +93,11 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             }).to_batches()
 
 
-def drop_boilerplate(docs: DataFrame, least_documents: int = 10) -> DataFrame:
-    """Remove the lines whose template occurs in at least ``least_documents`` unrelated documents.
+def drop_boilerplate(docs: DataFrame, least_documents: int = 10, least_share: float = 0.0005) -> DataFrame:
+    """Remove the lines whose template occurs in many unrelated documents.
+
+    Many are ``least_documents``, and in a large corpus ``least_share`` of all documents: the more there
+    are, the more often any short line recurs by chance.
 
     ``docs`` has ``doc_id`` and ``text``.  All columns are kept, with the remaining lines as
     ``text``, and ``n_lines`` and ``n_dropped`` are added (replacing columns of these names).
@@ -103,6 +107,7 @@ def drop_boilerplate(docs: DataFrame, least_documents: int = 10) -> DataFrame:
     rows lose the same lines.  An empty input stays empty.
     """
     docs = docs.drop("n_lines", "n_dropped")
+    least_documents = max(least_documents, math.ceil(least_share * docs.count()))
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     lines = materialize(
         keyed.where("text is not null").select(F.col("_row_key").alias("row_key"), "text")

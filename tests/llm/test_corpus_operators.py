@@ -145,6 +145,13 @@ def test_toxic_wording_survives_ordinary_use(spark, prose):
         assert right.mean() > 0.95
 
 
+def test_boilerplate_limit_grows_with_the_corpus(spark, prose):
+    footer = "all rights to this made up page are with its writers"
+    docs = [(i, f"{prose(20)}\n{footer}" if i < 12 else prose(20)) for i in range(200)]
+    dropped = lambda **limits: sum(r.n_dropped for r in line_templates.drop_boilerplate(frame(spark, docs), **limits).collect())
+    assert dropped() == 12 and dropped(least_share=0.06) == 12 and dropped(least_share=0.065) == 0
+
+
 def test_boilerplate_goes_and_copies_stay(spark, prose):
     docs = [(i, f"{prose(30)}\nPage {i} of {i + 3}: read more from {prose(1)} in our weekly letter today\n{prose(20)}")
             for i in range(25)]
