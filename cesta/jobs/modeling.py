@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cesta import schema
-from cesta.jobs.context import inputs_fingerprint, load_and_count, model_store, stored_model, write_and_read
+from cesta.jobs.context import (fresh_output, inputs_fingerprint, load_and_count, model_store, stored_model,
+                                write_and_read)
 from cesta.plans import model as m
-from cesta.session import materialize
+from cesta.plans.interviews import load_interviews
+from cesta.plans.publication import publish_months
 from cesta.plans.redelivery import people_with_lines, replace_deliveries
 from cesta.plans.reports import economy_profile
+from cesta.session import materialize
 from cesta.sources.store import read_parts
 from cesta.sources.tables import read_deliveries, read_economy, read_survey
 
@@ -91,3 +94,20 @@ def replace_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame
     paths = replace_deliveries(spark, store, store.published(loaded), read_survey(spark, tables_dir),
                                read_deliveries(spark, tables_dir), f"{loaded}-latest")
     return people_with_lines({name: read_parts(spark, parts) for name, parts in paths.items()})
+
+
+def load_interviewed_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the model with one household per family really interviewed; the households.
+
+    It is published beside the usual model, under its own name.
+    """
+    return load_interviews(spark, read_survey(spark, tables_dir), read_deliveries(spark, tables_dir),
+                           read_economy(spark, tables_dir), model_store(spark).root,
+                           f"{inputs_fingerprint(spark, tables_dir)}-interviews")
+
+
+def monthly_survey_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the monthly cycle over all months of deliveries; every published measure with its revision."""
+    return publish_months(spark, read_survey(spark, tables_dir), read_deliveries(spark, tables_dir),
+                          read_economy(spark, tables_dir), model_store(spark).root,
+                          f"{inputs_fingerprint(spark, tables_dir)}-monthly", fresh_output(spark, "publications"))

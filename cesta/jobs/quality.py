@@ -8,6 +8,7 @@ from cesta.jobs.context import stored_model, write_and_read
 from cesta.plans import load as L
 from cesta.plans import mending
 from cesta.plans import quality as q
+from cesta.plans import unusual
 from cesta.sources.tables import read_deliveries, read_economy, read_survey
 
 
@@ -87,3 +88,8 @@ def publish_anonymous_microdata(spark: SparkSession, tables_dir: str) -> DataFra
     """Write the person records that can be released: every profile is shared by at least five."""
     people = mending.anonymous_people(read_survey(spark, tables_dir), read_deliveries(spark, tables_dir))
     return write_and_read(people, spark, "microdata")
+
+
+def unusual_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries whose answers stray further from their regions' usual answers than others do."""
+    return unusual.unusual_deliveries(read_survey(spark, tables_dir))

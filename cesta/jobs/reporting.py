@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cesta.jobs.context import model_for_audit, stored_model
+from cesta.jobs.context import model_for_audit, stored_model, write_and_read
 from cesta.plans import reports as r
+from cesta.plans import welfare_cube as cube
 
 
 def agriculture_child_hunger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,3 +126,8 @@ def food_insecurity_severity_by_region(spark: SparkSession, tables_dir: str) ->
 
 def regional_measure_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.regional_measure_intervals(stored_model(spark, tables_dir))
+
+
+def welfare_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write people, households and welfare counts for every combination of traits, for dashboards."""
+    return write_and_read(cube.welfare_cube(stored_model(spark, tables_dir)), spark, "welfare_cube")

@@ -16,7 +16,7 @@ from cesta import schema
 from cesta.functions.cells import is_missing
 from cesta.functions.numbers import locale_decimal, whole_years
 from cesta.operators import integrity
-from cesta.plans.model import PROFILE, SURVEY_TEXT, Model, build_model
+from cesta.plans.model import SURVEY_TEXT, Model, build_model
 from cesta.sources.delimited import read_economic_file, read_ordered_files
 from cesta.sources.store import ModelStore, read_parts
 
@@ -121,16 +121,27 @@ def load_model(
     published.  Ids are a pure function of the inputs, so the result equals one
     uninterrupted load.
     """
-    model = build_model(survey, economy, strict=False)
-    validate(model, survey, economy)
+    paths = publish_model(spark, build_model(survey, economy, strict=False), economy, store_root, fingerprint,
+                          on_table_written)
+    return paths, stored_row_counts(spark, paths)
+
+
+def publish_model(
+    spark: SparkSession,
+    model: Model,
+    economy: DataFrame,
+    store_root: str,
+    fingerprint: str,
+    on_table_written: Callable[[str, str], None] | None = None,
+) -> dict[str, list[str]]:
+    """Run every audit, then write and publish a model built from keyed lines; returns its table folders."""
+    validate(model, model.keyed, economy)
     store = ModelStore(spark, store_root)
     tables = dict(model.tables)
     tables[LOADED] = model.keyed.select("entrega_id").distinct()
     tables[ORIGIN] = model.keyed.select("id_pessoa", "entrega_id", "linha")
-    if PROFILE in model.extras:
-        tables[PROFILE] = model.extras[PROFILE]
-    paths = store.write(tables, fingerprint, on_table_written)
-    return paths, stored_row_counts(spark, paths)
+    tables |= model.extras
+    return store.write(tables, fingerprint, on_table_written)
 
 
 def load_model_from_files(

@@ -341,7 +341,11 @@ def build_model(survey: DataFrame, economy: DataFrame, strict: bool = True) -> M
     The raw survey is scanned once, by the numbering step, which spreads it over range
     partitions; regions and every later step read the written keyed lines instead.
     """
-    keyed = key_survey(survey)
+    return model_from_keyed(key_survey(survey), economy, strict=strict)
+
+
+def model_from_keyed(keyed: DataFrame, economy: DataFrame, strict: bool = True) -> Model:
+    """All eleven tables and the person profile from typed lines with person and household ids."""
     regiao = materialize(region_dimension(economy, keyed), "regiao")
     econ = materialize(economic_tables(economy, regiao, strict=strict), "economy")
     tables: dict[str, DataFrame] = {"regiao": schema.conform(regiao, "regiao")}
