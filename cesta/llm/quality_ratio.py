@@ -1,6 +1,6 @@
 """Quality filtering by how much more likely a text is in trusted than in raw documents.
 
-Words and word pairs are hashed into a fixed number of buckets.  Two multinomials over the buckets,
+Words and word pairs are hashed into buckets, of which larger corpora get more.  Two multinomials over the buckets,
 one of trusted documents and one of the whole corpus, give every bucket a log-likelihood ratio;
 a document's score is the mean over its words and pairs, so long and short texts compare.
 Plain counts of symbols, repeated lines and repeated word runs come with it.
@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 
 from cesta.llm.texts import let, words
 
-BUCKETS = 10_000
+LEAST_BUCKETS = 10_000
 RUN = 5  # words in a window that counts as repeated
 
 
+def buckets_for(text_bytes: int) -> int:
+    """How many buckets suit a corpus of this size.
+
+    More text has more different words and pairs, which would share ever fewer buckets and pull all ratios
+    towards 0.  The cube root keeps the table small enough for every task: 3.7 million buckets for 100 TB.
+    """
+    return max(LEAST_BUCKETS, round(80 * text_bytes ** (1 / 3)))
+
+
 def buckets_of(hashes: Column, buckets: int) -> Column:
     """Buckets of all single words and neighbouring pairs, from the words' hashes."""
     single = F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
@@ -51,7 +60,7 @@ def bucket_counts(docs: DataFrame, buckets: int) -> DataFrame:
             .groupBy("bucket").count())
 
 
-def ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> Column:
+def ratios(corpus: DataFrame, trusted: DataFrame, buckets: int) -> Column:
     """Log-likelihood ratio of every bucket, as a constant array.
 
     Counts get one added each.  Only ``buckets`` counts per side reach the driver.
@@ -65,7 +74,7 @@ def ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> Col
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, least_score: float = -0.1,
-                    buckets: int = BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Measure every document and decide whether to keep it.
 
     ``docs`` and ``trusted`` have a ``text`` column; other columns of ``docs`` are kept unless
@@ -74,8 +83,11 @@ def score_documents(docs: DataFrame, trusted: DataFrame, least_score: float = -0
 
     A document fails the base rules with fewer than 10 words or with over 20 per cent of them in
     repeated windows.  A null or blank text has no words, score 0 and fails.  Without any
-    trusted text all ratios are about equal and only the base rules decide.
+    trusted text all ratios are about equal and only the base rules decide.  The number of ``buckets``
+    follows the size of all texts unless it is given.
     """
+    if buckets is None:
+        buckets = buckets_for(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     weight = ratios(docs, trusted, buckets)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))

@@ -211,6 +211,8 @@ def test_quality_counts_and_verdict(spark, prose):
         frame(spark, good)).collect()}
     assert all(rows[i].kept for i in range(60)) and not any(rows[100 + i].kept for i in range(60))
     assert rows[300].n_repeat_words == 10 and rows[300].base_failed and rows[301].n_dup_lines == 1
+    sizes = [quality_ratio.buckets_for(n) for n in (0, 10 ** 6, 10 ** 9, 10 ** 14)]
+    assert sizes[0] == sizes[1] == 10_000 < sizes[2] == 80_000 < sizes[3] < 4_000_000
     assert rows[100].n_symbols == 120 and rows[90].n_words == 0 and rows[90].base_failed
 
 
