@@ -2,8 +2,8 @@
 
 A document is the set of its word shingles.  Documents with equal sets form one class.  MinHash
 bands put similar classes into common buckets; classes connected by buckets form a neighbourhood,
-which holds every link of its members.  Neighbourhoods are compared inside tasks in blocks of
-bounded size: an odd sketch (the parity bitmap of the MinHash samples) rules out dissimilar pairs
+which holds every link of its members.  Neighbourhoods, or the buckets of very large ones, are compared
+inside tasks in blocks of bounded size: an odd sketch (the parity bitmap of the MinHash samples) rules out dissimilar pairs
 by a population count, and full shingle sets decide the rest.  Only links that join two
 components leave a task, so a group of n near copies yields at most n links, not n squared.
 """
@@ -158,13 +158,15 @@ def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("joined", "class")).drop("joined"))
 
 
-def confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
+def confirmed_links(members: DataFrame, entries: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between classes that connect every component of every neighbourhood.
 
-    ``members`` has ``class``, ``neighbourhood``, ``n_shingles`` and ``text``.  A neighbourhood of
-    up to BLOCK shingles is compared at once.  A larger one is first compared within two random
-    divisions into blocks, which connects nearly all of a dense group; then the classes outside its
-    largest component are compared with every block, so no pair that could matter stays untested.
+    ``members`` has ``class``, ``neighbourhood``, ``n_shingles`` and ``text``; ``entries`` has each
+    ``class`` once for every ``bucket`` it is in.  A neighbourhood of up to BLOCK shingles is compared
+    at once.  A larger one, which may be a long chain of unlike texts, is first compared within two
+    random divisions into blocks, which connects nearly all of a dense group.  Then only classes that
+    share a bucket and are not connected yet are compared, so the work grows with the buckets' sizes
+    and not with the square of the neighbourhood's.
     """
     size = members.groupBy("neighbourhood").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
     members = materialize(members.join(size, "neighbourhood"), "neighbours")
@@ -176,17 +178,20 @@ def confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
         return links
     again = _compare(_with_component(large, links).withColumn("block", cut(2, "blocks")), width, percent)
     links = materialize(links.union(again), "links")
-    large = materialize(_with_component(large, links), "neighbours")
-    weight = large.groupBy("neighbourhood", "component").agg(F.sum("n_shingles").alias("weight"))
+    large = materialize(_with_component(large, links).select("class", "component", "n_shingles", "text"), "neighbours")
+    placed = materialize(entries.join(large.drop("text"), "class")
+                         .withColumnRenamed("bucket", "neighbourhood"), "buckets")
+    weight = placed.groupBy("neighbourhood", "component").agg(F.sum("n_shingles").alias("weight"))
     hub = weight.groupBy("neighbourhood").agg(
         F.max_by("component", F.struct("weight", "component")).alias("hub"),
+        F.ceil(F.sum("weight") / BLOCK).alias("blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK).alias("rests"))
-    large = large.join(hub.where("rests > 0"), "neighbourhood")
-    rest = large.where("component <> hub").withColumns({
-        "against": cut(3, "rests"), "block": F.explode(F.expr("sequence(0L, blocks - 1)"))})
-    whole = large.withColumns({
+    placed = placed.join(hub.where("rests > 0"), "neighbourhood")
+    rest = placed.where("component <> hub").withColumns({
+        "probe": F.lit(True), "against": cut(3, "rests"), "block": F.explode(F.expr("sequence(0L, blocks - 1)"))})
+    whole = placed.withColumns({
         "probe": F.lit(False), "block": cut(2, "blocks"), "against": F.explode(F.expr("sequence(0L, rests - 1)"))})
-    return links.union(_compare(rest.unionByName(whole), width, percent))
+    return links.union(_compare(rest.unionByName(whole).join(large.select("class", "text"), "class"), width, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -217,7 +222,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .select("class", "neighbourhood", "n_shingles", "first.*"))
     members = (docs.join(source, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
                .select("class", "neighbourhood", "n_shingles", "text").dropDuplicates(["class"]))
-    joined = components(confirmed_links(members, width, percent))
+    joined = components(confirmed_links(members, entries, width, percent))
     lowest_id = (sets.groupBy(F.col("class").alias("node")).agg(F.min("doc_id").alias("id"))
                  .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = lowest_id.groupBy("component").agg(F.min("id").alias("component_id"))
