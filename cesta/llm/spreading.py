@@ -12,14 +12,18 @@ def spread_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str], by: Seq
     """Inner join of ``rows`` with ``totals``, where no task gets all rows of a frequent key.
 
     ``totals`` has one row per key and, in ``n_rows``, how many rows have it (dropped from the result).
-    Keys of more than ``most`` rows are split into parts of about that size by a hash of the columns
-    ``by``.  Only these keys are broadcast, so ``most`` must be a fixed share of all rows: with a
-    thousandth there are under a thousand of them.  Rows with a null key are left out.
+    The first of ``keys`` is a long.  Keys of more than ``most`` rows are looked up in a broadcast table,
+    and a hash of the columns ``by`` deals their rows out.  ``most`` must be a fixed share of all rows:
+    with a thousandth there are under a thousand such keys.  Rows with a null key are left out.
     """
-    most = max(int(most), 1)
-    parts = F.ceil(F.col("n_rows") / most).cast("int")
-    frequent = F.broadcast(totals.where(F.col("n_rows") > most).select(*keys, parts.alias("_parts")))
+    first, *others = keys
+    values = [c for c in totals.columns if c not in keys and c != "n_rows"]
+    # both sides read all columns of ``totals``, so that Spark works them out only once
+    found = F.struct("n_rows", *values)
+    frequent = F.broadcast(totals.where(F.col("n_rows") > int(most)).select(*keys, found.alias("_frequent")))
     dealt = rows.join(frequent, list(keys), "left").withColumn(
-        "_part", F.coalesce(F.pmod(F.hash(*by), "_parts"), F.lit(0))).drop("_parts")
-    every = totals.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("n_rows")
-    return dealt.join(every, [*keys, "_part"]).drop("_part")
+        "_deal", F.when(F.col("_frequent").isNull(), F.col(first)).otherwise(F.xxhash64(*by)))
+    usual = totals.select(F.col(first).alias("_deal"), *others, found.alias("_usual"))
+    return (dealt.join(usual, ["_deal", *others], "left")
+            .withColumn("_found", F.coalesce("_frequent", "_usual")).where("_found is not null")
+            .select(*rows.columns, *[F.col("_found")[c].alias(c) for c in values]))
