@@ -15,10 +15,10 @@ def spread_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str], by: Seq
     The first of ``keys`` is a long.  Keys of more than ``most`` rows are looked up in a broadcast table,
     and a hash of the columns ``by`` deals their rows out.  ``most`` must be a fixed share of all rows:
     with a thousandth there are under a thousand such keys.  Rows with a null key are left out.
+    ``totals`` is read twice and should be a written table.
     """
     first, *others = keys
     values = [c for c in totals.columns if c not in keys and c != "n_rows"]
-    # both sides read all columns of ``totals``, so that Spark works them out only once
     found = F.struct("n_rows", *values)
     frequent = F.broadcast(totals.where(F.col("n_rows") > int(most)).select(*keys, found.alias("_frequent")))
     dealt = rows.join(frequent, list(keys), "left").withColumn(

@@ -184,20 +184,18 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     copies = (texts.join(firsts.where("first < last"), "same").where("first < doc_id")
               .select("doc_id", "text_key", F.lit(True).alias("copy"), none.alias("starts")))
     found = materialize(ordered.mapInArrow(_anchor_rows(window), "text_key long, place int, name long"), "anchors")
-    n_anchors = found.count()
-    shared = found.groupBy("name").agg(
-        F.expr("min(text_key) < max(text_key)").alias("several"), F.count("*").alias("n_rows")).where("several")
-    places = (spread_join(found, shared.drop("several"), ["name"], ["text_key", "place"], n_anchors // SHARE)
+    shared = materialize(found.groupBy("name").agg(
+        F.expr("min(text_key) < max(text_key)").alias("several"), F.count("*").alias("n_rows"))
+        .where("several").drop("several"), "names")
+    places = (spread_join(found, shared, ["name"], ["text_key", "place"], found.count() // SHARE)
               .groupBy("text_key").agg(F.collect_set("place").alias("places"))
               .join(firsts.select("same.text_key", F.col("first").alias("doc_id")), "text_key")
               .select("doc_id", "text_key", "places"))
     # not written: within one plan, this join and the last one share a single shuffle of the texts
     windows = (ordered.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places")
                .mapInArrow(_window_rows(window), "doc_id long, text_key long, start int, name long, check int"))
-    first = windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
-    # an anchor lies in fewer than ``window`` windows, which bounds their number
-    starts = (spread_join(windows, first, ["name", "check"], ["doc_id", "start"], n_anchors * window // SHARE)
-              .where("first < doc_id")
+    first = windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"))
+    starts = (windows.join(first, ["name", "check"]).where("first < doc_id")
               .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
               .select("doc_id", "text_key", F.lit(False).alias("copy"), "starts").union(copies.distinct()))
     placed = ordered.join(starts, ["doc_id", "text_key"], "left").select(
