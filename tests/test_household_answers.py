@@ -8,11 +8,14 @@ from datetime import datetime
 import pytest
 
 from cesta.functions.answers import FOOD_SECURITY_FLAGS
+from cesta.operators import carrying, numbering
 from cesta.operators.carrying import carry_known
+from cesta.plans import interviews
 from cesta.plans.completion import COMPLETED, complete_households
 from cesta.plans.interviews import load_interviews
 from cesta.plans.load import LoadRejected
-from cesta.plans.model import Model
+from cesta.plans.model import Model, typed_lines
+from cesta.session import materialize
 
 from fixtures import WORKED_ECONOMY, economy_frame, survey_frame
 
@@ -88,3 +91,16 @@ def test_families_are_runs_of_like_lines(spark, tmp_out):
     ]
     with pytest.raises(LoadRejected):
         load_interviews(spark, survey.union(survey_frame(spark, [line.format("Sul", "1", "old", "", "")], 4)), files, economy, tmp_out, "invalid")
+
+
+def test_only_places_and_traits_are_numbered(spark, monkeypatch):
+    written = []
+    for module in (carrying, numbering):
+        monkeypatch.setattr(module, "materialize", lambda df, purpose: written.append(df.columns) or materialize(df, purpose))
+    people = ["Urbano;1.000,00;Casa;Feminino;30", "Urbano;1000.0;Casa;Feminino;4", "Rural;;Casa;Masculino;40",
+              "Urbano;1.000,00;Casa;Feminino;50"]
+    survey = survey_frame(spark, [f"Sul;{p};Sim;Sim;Sim;Sim;Posto;Sim;Sim;Sim" for p in people])
+    keyed = interviews.key_interviews(typed_lines(survey)).orderBy("linha").collect()
+    assert [(r.id_pessoa, r.id_familia, r.primeira, r.idade_anos) for r in keyed] == [
+        (1, 1, True, 30), (2, 1, False, 4), (3, 2, True, 40), (4, 3, True, 50)]
+    assert written and not any("morador_insuficiente" in columns for columns in written)
