@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,3 +56,16 @@ def answer_truth(c: Column | str, vocabulary: Sequence[str] = TRUE_ANSWERS) -> C
     return F.when(is_missing(c), F.lit(None).cast("boolean")).otherwise(
         c.rlike(truth_pattern(vocabulary))
     )
+
+
+def pack_truths(columns: Sequence[str]) -> Column:
+    """Many true, false or null answers as one whole number of two bits each, so that rows stay small on the move."""
+    codes = [F.shiftleft(F.coalesce(F.col(c).cast("long") + 1, F.lit(0).cast("long")), 2 * i)
+             for i, c in enumerate(columns)]
+    return reduce(lambda a, b: a.bitwiseOR(b), codes)
+
+
+def unpack_truths(packed: str, columns: Sequence[str]) -> dict[str, Column]:
+    """The answers in ``packed`` by name; ``columns`` are the first or all of those it was made from."""
+    codes = {c: F.shiftright(packed, 2 * i).bitwiseAND(F.lit(3)) for i, c in enumerate(columns)}
+    return {c: F.when(code > 0, code == 2) for c, code in codes.items()}

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cesta import schema
-from cesta.functions.answers import DIET_ANSWERS, FOOD_SECURITY_FLAGS, SCHOOL_ANSWERS, answer_truth
+from cesta.functions.answers import (DIET_ANSWERS, FOOD_SECURITY_FLAGS, SCHOOL_ANSWERS, answer_truth, pack_truths,
+                                     unpack_truths)
 from cesta.functions.cells import present
 from cesta.functions.codes import sex_code
 from cesta.functions.numbers import locale_decimal, whole_years
@@ -48,6 +49,13 @@ ECONOMIC_VALUES = (
 
 FILE_ORDER = ("entrega_id", "linha")
 
+# Household answers in the person profile, and all answers of a typed line, those first.
+PROFILE_FLAGS = ("menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente")
+LINE_TRUTHS = (*PROFILE_FLAGS, *[c for c in FOOD_SECURITY_FLAGS if c not in PROFILE_FLAGS],
+               "consome_frutas_frequentemente", "consome_alimentos_ultraprocessados", "frequenta_escola_creche",
+               "matriculado")
+_FLAG_BITS = 2 * len(PROFILE_FLAGS)
+
 
 def household_key_columns(df: DataFrame, key: Sequence[str] = HOUSEHOLD_KEY) -> DataFrame:
     """Replace missing cells of the key columns by null, so all missing cells compare equal."""
@@ -64,18 +72,27 @@ def number_lines(survey: DataFrame, start: int = 0) -> DataFrame:
 
 def assign_households(
     numbered: DataFrame, key: Sequence[str] = HOUSEHOLD_KEY, start: int = 0,
-    ranges: int | None = None,
+    ranges: int | None = None, answers: str | None = None,
 ) -> DataFrame:
     """Add ``id_familia`` (households numbered by first line) and ``primeira`` to numbered lines.
 
+    ``answers`` names packed answers of the lines; the first line's ``PROFILE_FLAGS`` among them are then
+    added to every line of the household as ``first_flags``, packed likewise.
+
     The key columns must already hold null for missing cells.  Grouping is partial on the map
     side, so a household that holds a large share of the lines still reduces to one row before
     the shuffle; the join back is a sort-merge join that adaptive execution splits when one
     household key is skewed.
     """
-    firsts = numbered.groupBy(*key).agg(F.min("row_ord").alias("first_ord"))
-    households = sequence(firsts, ["first_ord"], "id_familia", start=start, ranges=ranges)
-    hh = households.select(*[F.col(c).alias(f"__hh_{c}") for c in key], "first_ord", "id_familia")
+    # A line's number with its flags in the lowest bits: the least one is the first line's, with its flags.
+    flags = F.lit(0) if answers is None else F.col(answers).bitwiseAND(F.lit((1 << _FLAG_BITS) - 1))
+    firsts = numbered.groupBy(*key).agg(
+        F.min(F.shiftleft("row_ord", _FLAG_BITS).bitwiseOR(flags)).alias("first"))
+    households = sequence(firsts, ["first"], "id_familia", start=start, ranges=ranges)
+    hh = households.select(
+        *[F.col(c).alias(f"__hh_{c}") for c in key], "id_familia",
+        F.shiftright("first", _FLAG_BITS).alias("first_ord"),
+        *([] if answers is None else [F.col("first").bitwiseAND(F.lit((1 << _FLAG_BITS) - 1)).alias("first_flags")]))
     cond = [numbered[c].eqNullSafe(hh[f"__hh_{c}"]) for c in key]
     return (
         numbered.join(hh, cond, "inner")
@@ -244,17 +261,14 @@ def people_and_surroundings(model: "Model") -> DataFrame:
 
 
 def profile_from_keyed(keyed: DataFrame, regiao: DataFrame, strict: bool = True) -> DataFrame:
-    """The person profile straight from the keyed lines: each line already carries the
-    person's answers and household key, so only the household's first-line answers are
-    joined back (one join on id_familia), and the region dimension is small."""
-    first = keyed.filter("primeira").select(
-        "id_familia",
-        *[F.col(c).alias(f"__h_{c}") for c in
-          ("menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente")],
-    )
+    """The person profile straight from the keyed lines: each line already carries the person's answers,
+    household key and, from ``key_survey``, the household's first-line answers.  Lines keyed otherwise get
+    those by a join on id_familia.  The region dimension is small."""
+    if "first_flags" not in keyed.columns:
+        first = keyed.filter("primeira").select("id_familia", pack_truths(PROFILE_FLAGS).alias("first_flags"))
+        keyed = keyed.join(first, "id_familia")
     return (
-        keyed.drop("menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente")
-        .join(first, "id_familia")
+        keyed
         .join(regiao, "nome_regiao")
         .select(
             "id_pessoa",
@@ -269,8 +283,7 @@ def profile_from_keyed(keyed: DataFrame, regiao: DataFrame, strict: bool = True)
             "consome_alimentos_ultraprocessados",
             "frequenta_escola_creche",
             "local_mais_frequente",
-            *[F.col(f"__h_{c}").alias(c) for c in
-              ("menor_18_sentiu_fome", "menor_18_sem_comer", "morador_insuficiente")],
+            *[flag.alias(c) for c, flag in unpack_truths("first_flags", PROFILE_FLAGS).items()],
         )
     )
 
@@ -328,10 +341,12 @@ def key_survey(
         typed = typed.join(survey.select("entrega_id", *extra).distinct(), "entrega_id")
     # Range partitioning first samples its input, then shuffles it: write the typed lines so
     # the per-line cleaning runs once, not once per pass.
-    numbered = sequence(materialize(typed, "typed-lines"), list(order), "row_ord", ranges=ranges)
-    keyed = assign_households(numbered, key=key, start=household_start, ranges=ranges)
+    packed = typed.withColumn("answers", pack_truths(LINE_TRUTHS)).drop(*LINE_TRUTHS)
+    numbered = sequence(materialize(packed, "typed-lines"), list(order), "row_ord", ranges=ranges)
+    keyed = assign_households(numbered, key=key, start=household_start, ranges=ranges, answers="answers")
+    ids = {"id_pessoa": F.col("row_ord") + F.lit(person_start)}
     return materialize(
-        keyed.withColumn("id_pessoa", F.col("row_ord") + F.lit(person_start)), "keyed-survey"
+        keyed.withColumns(ids | unpack_truths("answers", LINE_TRUTHS)).drop("answers"), "keyed-survey"
     )
 
 

@@ -104,3 +104,23 @@ def test_only_places_and_traits_are_numbered(spark, monkeypatch):
     assert [(r.id_pessoa, r.id_familia, r.primeira, r.idade_anos) for r in keyed] == [
         (1, 1, True, 30), (2, 1, False, 4), (3, 2, True, 40), (4, 3, True, 50)]
     assert written and not any("morador_insuficiente" in columns for columns in written)
+
+
+def test_people_get_their_households_first_answers_without_another_join(spark):
+    from cesta.plans.model import PROFILE_FLAGS, key_survey, profile_from_keyed
+
+    # Invented lines of one household, then one of another; only first lines count.
+    home, other = "Sul;Urbano;1,00;Casa;Feminino;{};Sim;;Não;Sim;Posto;", "Sul;Rural;1,00;Casa;Feminino;9;;Sim;Sim;;Posto;"
+    lines = [home.format(40) + "Não;;Sim", home.format(3) + "Sim;Sim;Não", other + ";Sim;Não"]
+    keyed = key_survey(survey_frame(spark, lines).repartition(3))
+    assert [tuple(r) for r in keyed.orderBy("linha").select(
+        *PROFILE_FLAGS, "morador_saudavel", "consome_frutas_frequentemente", "consome_alimentos_ultraprocessados",
+        "frequenta_escola_creche", "matriculado").collect()] == [
+        (False, None, True, False, True, None, False, True), (True, True, False, False, True, None, False, True),
+        (None, True, False, False, None, True, True, None)]
+    regions = spark.createDataFrame([(1, "Sul")], "id_regiao long, nome_regiao string")
+    people = profile_from_keyed(keyed, regions)
+    assert [tuple(r) for r in people.orderBy("id_pessoa").select("id_familia", *PROFILE_FLAGS).collect()] == [
+        (1, False, None, True), (1, False, None, True), (2, None, True, False)]
+    plan = people._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # only the one with the regions
