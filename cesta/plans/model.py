@@ -342,11 +342,11 @@ def key_survey(
     # Range partitioning first samples its input, then shuffles it: write the typed lines so
     # the per-line cleaning runs once, not once per pass.
     packed = typed.withColumn("answers", pack_truths(LINE_TRUTHS)).drop(*LINE_TRUTHS)
-    numbered = sequence(materialize(packed, "typed-lines"), list(order), "row_ord", ranges=ranges)
+    numbered = sequence(materialize(packed, "typed-lines", "zstd"), list(order), "row_ord", ranges=ranges)
     keyed = assign_households(numbered, key=key, start=household_start, ranges=ranges, answers="answers")
     ids = {"id_pessoa": F.col("row_ord") + F.lit(person_start)}
     return materialize(
-        keyed.withColumns(ids | unpack_truths("answers", LINE_TRUTHS)).drop("answers"), "keyed-survey"
+        keyed.withColumns(ids | unpack_truths("answers", LINE_TRUTHS)).drop("answers"), "keyed-survey", "zstd"
     )
 
 

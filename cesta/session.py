@@ -42,15 +42,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder below the checkpoint folder; read it back.
 
     This cuts the lineage like a checkpoint, but in one job, and later reads prune columns and
     push filters into the files.  If an executor is lost afterwards, nothing is recomputed.
+    ``compression`` is the session's by default.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
