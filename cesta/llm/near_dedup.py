@@ -43,14 +43,20 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     grams = rolling(words, width)
     inside = np.arange(len(grams)) + width <= offsets[1:][rows[:len(grams)]]
     short = np.flatnonzero((count > 0) & (count < width))
-    whole = [mix(rolling(words[offsets[i]:offsets[i + 1]], count[i]) + np.uint64(count[i])) for i in short]
-    row = np.concatenate((rows[:len(grams)][inside], short))
-    gram = np.concatenate((grams[inside], *whole))
-    order = np.lexsort((gram, row))
-    row, gram = row[order], gram[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
-    return gram[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
+    bounds = np.concatenate(([0], np.cumsum(np.where(count < width, count > 0, count - width + 1))))
+    gram = np.empty(bounds[-1], np.uint64)
+    long = np.ones(len(gram), bool)
+    long[bounds[short]] = False
+    gram[long] = grams[inside]
+    for i in short:
+        gram[bounds[i]] = mix(rolling(words[offsets[i]:offsets[i + 1]], count[i]) + np.uint64(count[i]))[0]
+    # one text at a time: many times faster than sorting all pairs of row and shingle
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        gram[start:end].sort()
+    new = np.ones(len(gram), bool)
+    new[1:] = gram[1:] != gram[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    return gram[new], np.concatenate(([0], np.cumsum(new)))[bounds]
 
 
 def minhashes(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -212,13 +218,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         _signatures(width), "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     sets = signed.where("set_key is not null").withColumnRenamed("set_key", "class")
     classes = sets.groupBy("class").agg(F.first("bands").alias("bands"))
-    entries = materialize(classes.select(F.explode("bands").alias("bucket"), "class"), "buckets")
-    lowest = entries.groupBy("bucket").agg(F.min("class").alias("b"), F.max("class").alias("top")).where("b < top")
-    near = components(entries.join(lowest, "bucket").select(F.col("class").alias("a"), "b"))
+    # Neighbourhoods only gather what is compared later, so their classes go by short names, which are
+    # cheaper to group: two classes of one name would merely be compared with more others.
+    short_name = F.xxhash64("class")
+    named = materialize(classes.select(F.explode("bands").alias("bucket"), short_name.alias("name")), "buckets")
+    lowest = named.groupBy("bucket").agg(F.min("name").alias("b"), F.max("name").alias("top")).where("b < top")
+    near = components(named.join(lowest, "bucket").select(F.col("name").alias("a"), "b"))
+    entries = classes.select(F.explode("bands").alias("bucket"), "class")
     # grouped before the join, so that copies by the thousand arrive there as one row
     source = (sets.groupBy("class", "n_shingles")
               .agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))).alias("first"))
-              .join(near.withColumnsRenamed({"node": "class", "component": "neighbourhood"}), "class")
+              .withColumn("name", short_name)
+              .join(near.withColumnsRenamed({"node": "name", "component": "neighbourhood"}), "name")
               .select("class", "neighbourhood", "n_shingles", "first.*"))
     members = (docs.join(source, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
                .select("class", "neighbourhood", "n_shingles", "text").dropDuplicates(["class"]))

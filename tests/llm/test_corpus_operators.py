@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,16 @@ def test_near_duplicates_are_linked_exactly(spark, prose, monkeypatch, block):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_shingles_are_distinct_and_sorted_in_each_text(prose):
+    texts = ["one", "", f"{prose(60)} {prose(60)}", None, "ONE", "one two", "so " * 9, "a b c a b c a b", " \n"]
+    grams, offsets = near_dedup.shingle_sets(pa.array(texts), 3)
+    found = [grams[start:end] for start, end in zip(offsets, offsets[1:])]
+    words = [(text or "").lower().split() for text in texts]
+    assert [len(f) for f in found] == [len({tuple(w[i:i + 3]) for i in range(max(len(w) - 2, min(len(w), 1)))}) for w in words]
+    assert all((f[1:] > f[:-1]).all() for f in found)
+    assert found[0] == found[4] and found[0] != found[5]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 1)]
     got = dict(components.components(spark.createDataFrame(edges, "a long, b long")).collect())
