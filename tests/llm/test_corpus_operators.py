@@ -97,6 +97,30 @@ def test_components_of_paths_and_stars(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_components_take_one_small_plan_a_step(spark, monkeypatch):
+    plans, write = [], components.materialize
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(components, "materialize", noted)
+    source = random.Random(3)
+    pairs = [(source.randrange(300), source.randrange(300)) for _ in range(170)]
+    lowest = {n: n for pair in pairs for n in pair if pair[0] != pair[1]}
+    for _ in lowest:
+        for a, b in pairs:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    assert dict(components.components(spark.createDataFrame(pairs, "a long, b long")).collect()) == lowest
+    assert len(plans) > 1 and max(plan.count("Join") for plan in plans) == 1
+    plans.clear()
+    stars = [(2, 1), (3, 1), (9, 5)]
+    assert sorted(components.components(spark.createDataFrame(stars, "a long, b long")).collect()) == [
+        (1, 1), (2, 1), (3, 1), (5, 5), (9, 5)]
+    assert len(plans) == 1
+
+
 def test_packing_is_gapless_and_near_the_bound(spark, prose):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = [(i, prose(5 + i * 7 % 90)) for i in range(80)] + [(200, "It's 3½ naïve — <|endoftext|> 日本"), *ODD]
