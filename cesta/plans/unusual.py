@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cesta.functions.answers import ANSWER_COLUMNS, answer_truth
+from cesta.functions.answers import ANSWER_COLUMNS, answer_truth, pack_truths, unpack_truths
 from cesta.session import materialize
 
 
@@ -17,8 +17,10 @@ def unusual_deliveries(survey: DataFrame, limit: float = 3.0) -> DataFrame:
     ``escore`` divides it by the root mean square over all deliveries.  Beyond ``limit`` a delivery is
     unusual.  With fewer than three deliveries, or no difference at all, there is no score.
     """
-    lines = survey.dropDuplicates(["entrega_id", "linha"]).select(
-        "entrega_id", "nome_regiao", *[answer_truth(c).alias(c) for c in ANSWER_COLUMNS])
+    # answers are packed first, so that lines are small when their copies are brought together
+    typed = survey.select("entrega_id", "linha", "nome_regiao", *[answer_truth(c).alias(c) for c in ANSWER_COLUMNS])
+    packed = typed.select("entrega_id", "linha", "nome_regiao", pack_truths(ANSWER_COLUMNS).alias("answers"))
+    lines = packed.dropDuplicates(["entrega_id", "linha"]).withColumns(unpack_truths("answers", ANSWER_COLUMNS))
     answers = [(c, name, count) for c in ANSWER_COLUMNS
                for name, count in (("sim", F.count_if(F.col(c))), ("vazio", F.count_if(F.col(c).isNull())))]
     counted = lines.groupBy("entrega_id", "nome_regiao").agg(

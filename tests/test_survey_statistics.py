@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timezone
 from itertools import combinations
@@ -12,6 +13,7 @@ import numpy as np
 import pytest
 
 from cesta.functions.answers import ANSWER_COLUMNS, FOOD_SECURITY_FLAGS
+from cesta.plans import unusual
 from cesta.plans.model import Model, build_model
 from cesta.plans.publication import publish_months
 from cesta.plans.severity_scale import fit_severities, food_security_scale
@@ -122,6 +124,21 @@ def test_deliveries_that_stray(spark):
     assert {(r.escore, r.incomum) for r in unusual_deliveries(frame.where("entrega_id > 10")).collect()} == {(None, False)}
 
 
+def test_copies_of_lines_meet_as_small_rows(spark, monkeypatch):
+    plans, write = [], unusual.materialize
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(unusual, "materialize", noted)
+    rows = [(d, line, *["Sim"] * len(SURVEY_COLUMNS)) for d in (1, 2, 3) for line in (2, 2, 3)]
+    frame = spark.createDataFrame(rows, "entrega_id long, linha int, " + ", ".join(f"{c} string" for c in SURVEY_COLUMNS))
+    assert {r.linhas for r in unusual_deliveries(frame).collect()} == {2}
+    kept = set(re.findall(r"first\((\w+)#", plans[0]))
+    assert kept == {"nome_regiao", "answers"}
+
+
 def test_months_are_published_in_order(spark, tmp_out):
     line = "Sul;Urbano;1;Casa;Feminino;5;Sim;Não;{};Sim;Posto;Não;Não;Não"
     yes, no = line.format("Sim"), line.format("Não")
